@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import BUY, SELL, normalize_ticker, week_ending_sunday
 from barsignals.operators import weekly as wk
+from barsignals.plans import reference_sql
 from barsignals.plans.ingest import DAILY_COLUMNS, DEFAULT_AS_OF, DEFAULT_START, clean_daily_bars
 
 
@@ -29,6 +30,10 @@ def daily_up_to(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     return clean_daily_bars(spark, data_dir, as_of=end).select(*DAILY_COLUMNS)
 
 
+# Reference statement (DuckDB) of the flagship query.
+WEEKLY_RSI_SIGNALS_SQL = reference_sql.statement("rsi", "SELECT * FROM rsi_signals")
+
+
 def resample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monday-to-Sunday OHLCV bars per ticker, labelled by the Sunday."""
     return wk.resample_weekly(daily_up_to(spark, data_dir))
