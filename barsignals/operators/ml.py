@@ -266,3 +266,25 @@ def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
     forest = model.stages[-1]
     values = forest.featureImportances.toArray().tolist()
     return list(zip(FEATURE_COLUMNS, values))
+
+
+def cross_validate(train_rows: DataFrame, folds: int = FOLDS,
+                   params: ForestParams = ForestParams()) -> DataFrame:
+    """Per-fold accuracy of forests refitted on the other folds, plus fold 0
+    holding all rows, the mean accuracy and its population deviation.
+
+    ``train_rows`` carries the ``fold`` column of :func:`stratified_split`;
+    each refit recomputes the class weights on its own rows.
+    """
+    per_fold = None
+    for k in range(1, folds + 1):
+        model = fit_forest(train_rows.where(F.col("fold") != k), params)
+        acc = (accuracy(score(model, train_rows.where(F.col("fold") == k)))
+               .select(F.lit(k).alias("fold"), "rows", "accuracy"))
+        per_fold = acc if per_fold is None else per_fold.unionByName(acc)
+    per_fold = per_fold.checkpoint(eager=True)
+    summary = per_fold.agg(F.lit(0).alias("fold"), F.sum("rows").alias("rows"),
+                           F.avg("accuracy").alias("accuracy"),
+                           F.stddev_pop("accuracy").alias("accuracy_std"))
+    return (per_fold.withColumn("accuracy_std", F.lit(None).cast("double"))
+            .unionByName(summary))

@@ -30,13 +30,15 @@ def _ts(day) -> F.Column:
     return F.lit(str(day)).cast("date").cast("timestamp_ntz")
 
 
-def feed_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def feed_rows(spark: SparkSession, data_dir: str, start=None, end=None,
+              fetched_before=None) -> DataFrame:
     """Normalized feed rows, optionally restricted to bar dates in [start, end).
 
     The bounds are stated on the raw ``bar_ts`` so that they reach the
-    Parquet scan as pushed filters.
+    Parquet scan as pushed filters.  ``fetched_before`` keeps only rows that
+    had landed before that time (the landing zone as it was then).
     """
-    raw = read_table(spark, data_dir, "bar_feed")
+    raw = _landed(read_table(spark, data_dir, "bar_feed"), fetched_before)
     if start is not None:
         raw = raw.where(F.col("bar_ts") >= _ts(start))
     if end is not None:
@@ -44,30 +46,39 @@ def feed_rows(spark: SparkSession, data_dir: str, start=None, end=None) -> DataF
     return normalize_feed(raw)
 
 
-def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "vendor_payloads")
+def _landed(df: DataFrame, fetched_before) -> DataFrame:
+    if fetched_before is None:
+        return df
+    return df.where(F.col("fetched_at") < F.lit(str(fetched_before)).cast("timestamp_ntz"))
 
 
-def csv_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_csv_payloads(payloads(spark, data_dir))
+def payloads(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
+    return _landed(read_table(spark, data_dir, "vendor_payloads"), fetched_before)
 
 
-def json_payload_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_json_payloads(payloads(spark, data_dir))
+def csv_payload_rows(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
+    """Data lines of the CSV fallback responses."""
+    return parse_csv_payloads(payloads(spark, data_dir, fetched_before))
 
 
-def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
+def json_payload_rows(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
+    """Records of the whole-batch JSON documents."""
+    return parse_json_payloads(payloads(spark, data_dir, fetched_before))
+
+
+def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
+                   fetched_before=None) -> DataFrame:
     """Feed rows, JSON records and CSV fallback lines as one candidate set.
 
     With bounds, only bars dated in [start, end) are returned; the CSV
     fallback rule still looks at every feed row of the batch.
     """
-    feed_all = normalize_feed(read_table(spark, data_dir, "bar_feed"))
-    union = cand.union_bar_sources(feed_all, json_payload_rows(spark, data_dir),
-                                   csv_payload_rows(spark, data_dir))
+    feed_all = normalize_feed(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before))
+    union = cand.union_bar_sources(feed_all, json_payload_rows(spark, data_dir, fetched_before),
+                                   csv_payload_rows(spark, data_dir, fetched_before))
     if start is None and end is None:
         return union
-    feed_part = feed_rows(spark, data_dir, start, end)
+    feed_part = feed_rows(spark, data_dir, start, end, fetched_before)
     others = union.where(F.col("source") != "feed")
     if start is not None:
         others = others.where(F.col("date") >= F.lit(str(start)).cast("date"))
@@ -78,12 +89,15 @@ def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None) ->
 
 
 def validated_bars(spark: SparkSession, data_dir: str, start=None, end=None,
-                   keep_raw: bool = False) -> DataFrame:
-    return cand.validate_bars(candidate_bars(spark, data_dir, start, end), keep_raw=keep_raw)
+                   keep_raw: bool = False, fetched_before=None) -> DataFrame:
+    """Candidates with their first failed check, typed values for accepted rows."""
+    return cand.validate_bars(candidate_bars(spark, data_dir, start, end, fetched_before),
+                              keep_raw=keep_raw)
 
 
-def accepted_bars(spark: SparkSession, data_dir: str, start=None, end=None) -> DataFrame:
-    return validated_bars(spark, data_dir, start, end).where("accepted")
+def accepted_bars(spark: SparkSession, data_dir: str, start=None, end=None,
+                  fetched_before=None) -> DataFrame:
+    return validated_bars(spark, data_dir, start, end, fetched_before=fetched_before).where("accepted")
 
 
 def latest_accepted(accepted: DataFrame) -> DataFrame:
@@ -93,15 +107,16 @@ def latest_accepted(accepted: DataFrame) -> DataFrame:
 
 
 def clean_daily_bars(spark: SparkSession, data_dir: str, start=DEFAULT_START,
-                     as_of=DEFAULT_AS_OF, now=None) -> DataFrame:
+                     as_of=DEFAULT_AS_OF, now=None, fetched_before=None) -> DataFrame:
     """D: the clean daily bar table over dates in [start, as_of).
 
     Every feed row and payload is normalized and validated; rejected rows are
     left out; each (ticker, date) keeps its latest accepted bar.
-    ``created_at`` is ``now`` (default: the current local time).
+    ``created_at`` is ``now`` (default: the current local time).  With
+    ``fetched_before`` only rows landed before that time count.
     """
     created = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
-    latest = latest_accepted(accepted_bars(spark, data_dir, start, as_of))
+    latest = latest_accepted(accepted_bars(spark, data_dir, start, as_of, fetched_before))
     return latest.select(*DAILY_COLUMNS, created.alias("created_at"))
 
 

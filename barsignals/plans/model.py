@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.operators import ml
-from barsignals.plans.features import latest_features, training_matrix
+from barsignals.plans.features import latest_features, signal_features, training_matrix
 from barsignals.schemas import FEATURE_COLUMNS
+from barsignals.session import checkpoint_dir
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per signal with their share, most frequent first."""
-    from barsignals.plans.features import signal_features
     rows = signal_features(spark, data_dir)
     per = rows.groupBy("signal").agg(F.count(F.lit(1)).alias("rows"))
     total = rows.agg(F.count(F.lit(1))).scalar()
@@ -28,7 +28,6 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int = ml.SEED) -> DataF
     in the session's checkpoint folder instead of being recomputed from the
     landed tables for every pass.
     """
-    from barsignals.session import checkpoint_dir
     checkpoint_dir(spark)
     return ml.stratified_split(training_matrix(spark, data_dir), seed=seed).checkpoint()
 
@@ -69,23 +68,9 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, data_dir: str, folds: int = ml.FOLDS) -> DataFrame:
     """Stratified k-fold accuracy on the training rows, with mean and
-    population deviation in fold 0.  Each fold refits with weights recomputed
-    on its own training rows."""
+    population deviation in fold 0."""
     rows = split_rows(spark, data_dir).where(F.col("split") == "train")
-    per_fold = []
-    for k in range(1, folds + 1):
-        model = ml.fit_forest(rows.where(F.col("fold") != k))
-        per_fold.append(ml.accuracy(ml.score(model, rows.where(F.col("fold") == k)))
-                        .select(F.lit(k).alias("fold"), "rows", "accuracy"))
-    folds_df = per_fold[0]
-    for f in per_fold[1:]:
-        folds_df = folds_df.unionByName(f)
-    folds_df = folds_df.checkpoint()
-    summary = folds_df.agg(F.lit(0).alias("fold"), F.sum("rows").alias("rows"),
-                           F.avg("accuracy").alias("accuracy"),
-                           F.stddev_pop("accuracy").alias("accuracy_std"))
-    return (folds_df.withColumn("accuracy_std", F.lit(None).cast("double"))
-            .unionByName(summary).orderBy("fold"))
+    return ml.cross_validate(rows, folds).orderBy("fold")
 
 
 def _test_scored(spark: SparkSession, data_dir: str) -> DataFrame:
