@@ -31,6 +31,10 @@ TABLES = {
     "training_metrics": (schemas.TRAINING_METRICS, None),
     "model_registry": (schemas.MODEL_REGISTRY, None),
     "signal_log_deduped": (None, None),
+    "weekly_bars": (schemas.WEEKLY_BARS, "week_start"),
+    "stream_primary": (schemas.STREAM_BEST, "date"),
+    "stream_csv": (schemas.STREAM_BEST, "date"),
+    "stream_feed_keys": (schemas.FEED_KEYS, None),
 }
 
 
@@ -82,25 +86,34 @@ class Store:
         (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(self.path(table)))
 
-    def _touched(self, table: str, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Stored rows of the years the batch touches, and the batch with its year.
+    def _touched(self, table: str, batch: DataFrame,
+                 also: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+        """Stored rows of the years the batch (and ``also``) touches, and the
+        batch with its year.
 
         The year list is bounded by the calendar, so broadcasting it is safe.
         """
         part = TABLES[table][1]
         batch_y = batch.withColumn("year", F.year(part))
-        years = batch_y.select("year").distinct()
-        stored = self.read(table, keep_partition=True).join(F.broadcast(years), "year", "left_semi")
+        years = batch_y.select("year")
+        if also is not None:
+            years = years.unionByName(also.select(F.year(part).alias("year")))
+        stored = self.read(table, keep_partition=True).join(
+            F.broadcast(years.distinct()), "year", "left_semi")
         return stored, batch_y
 
-    def upsert_last_write_wins(self, table: str, batch: DataFrame, keys: Sequence[str]) -> None:
+    def upsert_last_write_wins(self, table: str, batch: DataFrame, keys: Sequence[str],
+                               delete: DataFrame | None = None) -> None:
         """Replace stored rows whose key is in the batch and insert new keys.
 
         The batch must hold one row per key; its values, ``created_at``
-        included, overwrite the stored ones even when equal.
+        included, overwrite the stored ones even when equal.  Keys in
+        ``delete`` are removed.
         """
-        stored, batch_y = self._touched(table, batch)
+        stored, batch_y = self._touched(table, batch, delete)
         kept = stored.join(batch_y.select(*keys), list(keys), "left_anti")
+        if delete is not None:
+            kept = kept.join(delete.select(*keys), list(keys), "left_anti")
         self._rewrite_partitions(table, kept.unionByName(batch_y))
 
     def upsert_keep_created(self, table: str, batch: DataFrame, keys: Sequence[str], now,

@@ -24,7 +24,9 @@ from barsignals.plans import ingest, signal_log, weekly
 from barsignals.plans.features import training_matrix
 from barsignals.plans.registry import DEFAULT_MODEL
 from barsignals.session import fresh_store_path
-from barsignals.sources.tables import read_table
+from barsignals.sources.tables import read_table, table_path
+from barsignals.streaming.ingest_stream import run_ingest_stream
+from barsignals.streaming.weekly_rollup import run_weekly_rollup_stream
 
 LAST_BAR_DAY = "2024-12-31"
 
@@ -144,3 +146,17 @@ def prediction_job(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL
     rows = feat.latest_features(weekly.weekly_rsi_signals(spark, data_dir), weeks)
     return prediction_job_mod.run_prediction(store, rows, registry, name, now)
 
+
+
+def incremental_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landed feed and payloads into market_data, per micro-batch."""
+    store = _store(spark, "ingest-stream")
+    return run_ingest_stream(store, table_path(data_dir, "bar_feed"),
+                             table_path(data_dir, "vendor_payloads"))
+
+
+def streaming_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly bars kept current from the landed feed read as a stream."""
+    store = _store(spark, "weekly-stream")
+    return run_weekly_rollup_stream(store, table_path(data_dir, "bar_feed"),
+                                    table_path(data_dir, "vendor_payloads"))

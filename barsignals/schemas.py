@@ -105,6 +105,15 @@ QUARANTINE = _struct(
     ("close", T.DoubleType()), ("volume", T.DoubleType()), ("quarantined_at", TS),
 )
 
+# Streaming ingest state: the best accepted row per key, with its ordering.
+STREAM_BEST = _struct(
+    ("ticker", T.StringType()), ("date", T.DateType()),
+    ("open", PRICE), ("high", PRICE), ("low", PRICE), ("close", PRICE),
+    ("volume", T.LongType()), ("fetched_at", TS), ("batch_id", T.LongType()),
+)
+
+FEED_KEYS = _struct(("batch_id", T.LongType()), ("ticker", T.StringType()))
+
 TRAINING_METRICS = _struct(
     ("run_id", T.StringType()), ("kind", T.StringType()), ("key", T.StringType()),
     ("value", T.DoubleType()),
