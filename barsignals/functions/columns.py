@@ -21,9 +21,13 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Characters trimmed from both ends of a ticker: ASCII white space.
+WHITESPACE = " \t\n\r\f\v"
+
+
 def normalize_ticker(c: Column | str) -> Column:
     """Trim surrounding white space and upper-case; case and padding never matter."""
-    return F.upper(F.regexp_replace(_col(c), r"^\s+|\s+$", ""))
+    return F.upper(F.btrim(_col(c), F.lit(WHITESPACE)))
 
 
 def calendar_date(c: Column | str) -> Column:
@@ -64,10 +68,12 @@ def round_cents(c: Column | str) -> Column:
 def to_price(c: Column | str) -> Column:
     """A double price as ``decimal(10,2)``, rounded half away from zero.
 
-    ``try_cast`` keeps a value beyond the decimal's range from failing the
-    job; validation rejects such rows before they reach a table.
+    The cast rounds HALF_UP on the double's decimal form, exactly as
+    ``round(c, 2)`` does, in one step.  ``try_cast`` keeps a value beyond the
+    decimal's range from failing the job; validation rejects such rows
+    before they reach a table.
     """
-    return round_cents(c).try_cast("decimal(10,2)")
+    return _col(c).try_cast("decimal(10,2)")
 
 
 def truncate_volume(c: Column | str) -> Column:

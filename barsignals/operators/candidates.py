@@ -52,7 +52,9 @@ def rejection_reason(ticker="ticker", date="date") -> F.Column:
         inf = ~is_finite(c)
         infinite = inf if infinite is None else infinite | inf
     for c in PRICE_COLUMNS:
-        big = F.abs(round_cents(c)) >= F.lit(PRICE_LIMIT)
+        # Cheap bound first; only values near the limit are rounded.
+        big = (F.when(F.abs(c) < F.lit(PRICE_LIMIT - 1.0), F.lit(False))
+               .otherwise(F.abs(round_cents(c)) >= F.lit(PRICE_LIMIT)))
         too_large = big if too_large is None else too_large | big
     return (F.when(t.isNull() | (F.length(t) == 0) | (F.length(t) > MAX_TICKER_LENGTH),
                    F.lit("bad_ticker"))

@@ -3,9 +3,9 @@
 Daily bars are rolled up per ticker into Monday-to-Sunday weeks labelled by
 their Sunday.  The RSI uses Wilder-style exponential smoothing of weekly
 gains and losses, a recursion with no built-in window function, so it runs
-as a grouped map: one ticker's weekly series (bounded by the calendar, about
-52 rows a year, not by data volume) is sorted and scanned in a vectorised
-task.  Prices cross into Python as exact integer cents, so no decimal is
+as a per-partition scan over rows clustered by ticker and sorted by week: a
+ticker's weekly series is bounded by the calendar (about 52 rows a year),
+not by data volume, and never has to fit in memory as a group.  Prices cross into Python as exact integer cents, so no decimal is
 re-encoded on the way.
 """
 
@@ -54,39 +54,54 @@ def resample_weekly(daily: DataFrame) -> DataFrame:
 
 
 def _smoothed_rsi(period: int):
+    """A scan over partitions sorted by (ticker, week_start).
+
+    Rows of one ticker are contiguous; the recursion restarts where the
+    ticker changes and carries its state across Arrow batches.
+    """
     alpha = 1.0 / period
     keep = 1.0 - alpha
 
-    def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week_start", kind="mergesort").reset_index(drop=True)
-        x = pdf["x"].to_numpy(dtype="float64")
-        n = len(x)
-        delta = np.full(n, np.nan)
-        if n > 1:
-            delta[1:] = x[1:] - x[:-1]
-        step = np.nan_to_num(delta, nan=0.0)
-        gain = np.maximum(step, 0.0)
-        loss = np.maximum(-step, 0.0)
-        avg_gain = np.empty(n)
-        avg_loss = np.empty(n)
-        g, lo = (gain[0], loss[0]) if n else (0.0, 0.0)
-        for i in range(n):
-            if i:
-                g = keep * g + alpha * gain[i]
-                lo = keep * lo + alpha * loss[i]
-            avg_gain[i] = g
-            avg_loss[i] = lo
-        denom = np.where(avg_loss == 0.0, ZERO_LOSS_GUARD, avg_loss)
-        rsi = 100.0 - 100.0 / (1.0 + avg_gain / denom)
-        out = pdf[["ticker", "week_start", "week_end", "open_c", "high_c", "low_c",
-                   "close_c", "volume"]].copy()
-        out["delta"] = delta
-        out["gain"] = gain
-        out["loss"] = loss
-        out["avg_gain"] = avg_gain
-        out["avg_loss"] = avg_loss
-        out["rsi_raw"] = rsi
-        return out
+    def scan(batches):
+        last_ticker = None
+        g = lo = prev = 0.0
+        for pdf in batches:
+            tickers = pdf["ticker"].tolist()
+            xs = pdf["x"].tolist()
+            n = len(xs)
+            delta = [None] * n
+            gain = [0.0] * n
+            loss = [0.0] * n
+            avg_gain = [0.0] * n
+            avg_loss = [0.0] * n
+            for i in range(n):
+                x = xs[i]
+                if tickers[i] != last_ticker:
+                    last_ticker = tickers[i]
+                    g = lo = 0.0
+                else:
+                    d = x - prev
+                    delta[i] = d
+                    up = d if d > 0.0 else 0.0
+                    down = -d if d < 0.0 else 0.0
+                    gain[i] = up
+                    loss[i] = down
+                    g = keep * g + alpha * up
+                    lo = keep * lo + alpha * down
+                prev = x
+                avg_gain[i] = g
+                avg_loss[i] = lo
+            ag = np.asarray(avg_gain)
+            al = np.asarray(avg_loss)
+            denom = np.where(al == 0.0, ZERO_LOSS_GUARD, al)
+            out = pdf.drop(columns=["x"])
+            out["delta"] = np.array(delta, dtype="float64")
+            out["gain"] = gain
+            out["loss"] = loss
+            out["avg_gain"] = ag
+            out["avg_loss"] = al
+            out["rsi_raw"] = 100.0 - 100.0 / (1.0 + ag / denom)
+            yield out
 
     return scan
 
@@ -98,11 +113,17 @@ def rsi_state(weekly: DataFrame, period: int = RSI_PERIOD) -> DataFrame:
     first row, gain and loss start at 0, and with ``a = 1/period``
     ``G = (1 - a) * G_prev + a * gain`` (same for L) in double.
     ``rsi_raw = 100 - 100 / (1 + G / L')`` with ``L' = 1e-10`` when L is 0.
+
+    The rows are clustered by ticker (no exchange when the input already is)
+    and sorted by ticker and week inside each partition; one vectorised scan
+    per partition then walks the series in order.
     """
     cents = [(F.col(c) * 100).cast("long").alias(f"{c}_c") for c in _CENT_COLUMNS]
-    prepared = weekly.select("ticker", "week_start", "week_end", *cents, "volume",
-                             F.col("close").cast("double").alias("x"))
-    scanned = prepared.groupBy("ticker").applyInPandas(_smoothed_rsi(period), _RSI_SCHEMA)
+    prepared = (weekly.select("ticker", "week_start", "week_end", *cents, "volume",
+                              F.col("close").cast("double").alias("x"))
+                .repartition("ticker")
+                .sortWithinPartitions("ticker", "week_start"))
+    scanned = prepared.mapInPandas(_smoothed_rsi(period), _RSI_SCHEMA)
     prices = [(F.col(f"{c}_c").cast("decimal(12,0)") / F.lit(100)).cast("decimal(10,2)").alias(c)
               for c in _CENT_COLUMNS]
     return scanned.select("ticker", "week_start", "week_end", *prices, "volume",
