@@ -85,3 +85,15 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
     store.upsert_keep_created("rsi_weekly", rsi, WEEKLY_KEYS, now,
                               only_changed=True, compare=VALUE_COLUMNS)
     return store.read("rsi_weekly")
+
+
+def upsert_weekly(store: Store, batch: DataFrame, now) -> DataFrame:
+    """Merge a weekly computation into ``rsi_weekly`` and return the table.
+
+    Keys in the batch take all its values, a NULL RSI included, with
+    ``updated_at = now``; stored keys keep ``created_at``; keys only in the
+    store keep their values and both timestamps.
+    """
+    store.upsert_keep_created("rsi_weekly", batch.select(*WEEKLY_KEYS, *VALUE_COLUMNS),
+                              WEEKLY_KEYS, now)
+    return store.read("rsi_weekly")
