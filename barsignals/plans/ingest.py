@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from barsignals.functions import normalize_ticker
 from barsignals.operators import candidates as cand
 from barsignals.operators.latest import latest_per_key
+from barsignals.plans.reference_sql import statement
 from barsignals.sources.feed import normalize_feed
 from barsignals.sources.payloads import parse_csv_payloads, parse_json_payloads
 from barsignals.sources.tables import read_table
@@ -167,3 +168,26 @@ def tracked_universe_bars(spark: SparkSession, data_dir: str, ticker: str | None
     tracked = (read_table(spark, data_dir, "instruments")
                .where(F.col("tracked")).select("ticker"))
     return daily.join(tracked, "ticker", "left_semi")
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL over the landed tables stating what the queries above return;
+# the tests run both engines and compare.
+
+LOAD_BAR_FEED_SQL = statement(
+    "candidates", "SELECT ticker, raw_ticker, date, open, high, low, close, adj_close, volume, "
+                  "batch_id, fetched_at FROM feed")
+PARSE_CSV_PAYLOADS_SQL = statement("candidates", "SELECT * FROM csv")
+PARSE_JSON_PAYLOADS_SQL = statement("candidates", "SELECT * FROM json")
+UNION_BAR_SOURCES_SQL = statement("candidates", "SELECT * FROM candidates")
+VALIDATE_BARS_SQL = statement("candidates", "SELECT * FROM validated")
+QUARANTINE_SUMMARY_SQL = statement("candidates", """
+SELECT v.batch_id, v.reason, b.mode, b.run_date, count(*) AS rejected,
+       count(DISTINCT v.ticker) AS tickers, min(v.date) AS first_date, max(v.date) AS last_date
+FROM validated v LEFT JOIN fetch_batches b USING (batch_id)
+WHERE NOT v.accepted GROUP BY v.batch_id, v.reason, b.mode, b.run_date""")
+INGEST_WINDOW_ROWS_SQL = statement("candidates", """
+SELECT * FROM validated WHERE date >= DATE '2024-05-28' AND date < DATE '2024-06-04'""")
+TRACKED_UNIVERSE_BARS_SQL = statement("daily", """
+SELECT ticker, date, open, high, low, close, volume FROM d
+WHERE ticker IN (SELECT ticker FROM instruments WHERE tracked)""")

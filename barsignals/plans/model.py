@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.operators import ml
-from barsignals.plans.features import latest_features, signal_features, training_matrix
+from barsignals.plans import reference_sql
+from barsignals.plans.features import _RAW_FEATURES, latest_features, signal_features, training_matrix
 from barsignals.schemas import FEATURE_COLUMNS
 from barsignals.session import checkpoint_dir
 
@@ -108,3 +109,11 @@ def predict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 __all__ = ["FEATURE_COLUMNS", "class_distribution", "stratified_split", "class_weights",
            "train_forest", "holdout_accuracy", "cross_validate", "classification_report",
            "confusion_matrix", "feature_importance", "predict_signals"]
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the query above returns; the tests compare.
+
+CLASS_DISTRIBUTION_SQL = reference_sql.statement("rsi", """
+SELECT signal, count(*) AS rows, count(*) / (SELECT count(*) FROM feats) AS share
+FROM feats GROUP BY signal""", extra_ctes=_RAW_FEATURES)

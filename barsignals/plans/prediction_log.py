@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions import NEUTRAL, round_half_up
-from barsignals.plans import weekly
+from barsignals.plans import reference_sql, weekly
 from barsignals.plans.features import signal_features
 from barsignals.sources.tables import read_table
 
@@ -121,3 +121,27 @@ def feature_skew_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return (names.join(per, "feature", "left")
             .select("feature", F.coalesce("n", F.lit(0).cast("long")).alias("n"),
                     "mean_abs_diff", "max_abs_diff", "share_off"))
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the queries above return; the tests compare.
+
+PREDICTION_HIT_RATE_SQL = reference_sql.statement("rsi", """
+SELECT model_version, count(*) AS predictions,
+       count(*) FILTER (WHERE pred = signal) AS hits,
+       count(*) FILTER (WHERE pred = signal) / count(*) AS hit_rate
+FROM (SELECT ticker, CAST(prediction_date AS DATE) AS week_start, model_version,
+             CASE WHEN upper(prediction) = 'HOLD' THEN 'NEUTRAL' ELSE upper(prediction) END AS pred
+      FROM (SELECT DISTINCT * FROM prediction_log)) p
+JOIN rsi_signals USING (ticker, week_start)
+GROUP BY model_version""")
+RECENT_PREDICTIONS_SQL = """
+SELECT ticker, prediction_date, prediction,
+       CAST(CAST(CAST(list_max(list_filter(list_transform(json_keys(p),
+            lambda k: TRY_CAST(json_extract_string(p, '$."' || k || '"') AS DOUBLE)),
+            lambda v: v IS NOT NULL)) AS VARCHAR) AS DECIMAL(18,4)) AS DOUBLE) AS confidence,
+       created_at
+FROM (SELECT *, CASE WHEN CASE WHEN json_valid(probabilities)
+                               THEN json_type(probabilities) = 'OBJECT' ELSE false END
+                     THEN probabilities END AS p
+      FROM prediction_log)"""

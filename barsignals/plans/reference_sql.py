@@ -27,9 +27,18 @@ def _text(name: str) -> str:
     return "\n".join(line for line in lines if not line.lstrip().startswith("--")).strip()
 
 
-def statement(chain: str, select: str, extra_ctes: str | None = None) -> str:
-    """``WITH RECURSIVE <chain CTEs>[, extra] <select>``."""
-    parts = [_text(n) for n in CHAINS[chain]]
+def statement(chain: str, select: str, extra_ctes: str | None = None,
+              daily_in: str = "SELECT * FROM d") -> str:
+    """``WITH RECURSIVE <chain CTEs>[, extra] <select>``.
+
+    For the ``rsi`` chain, ``daily_in`` selects the daily rows the weekly
+    roll-up reads (all of D by default).
+    """
+    parts = []
+    for name in CHAINS[chain]:
+        if name == "weekly_rsi_signals":
+            parts.append(f"daily_in AS ({daily_in})")
+        parts.append(_text(name))
     if extra_ctes:
         parts.append(extra_ctes.strip())
     return "WITH RECURSIVE " + ",\n".join(parts) + "\n" + select

@@ -51,3 +51,14 @@ def next_model_version(spark: SparkSession, data_dir: str, name: str = DEFAULT_M
     return nxt.select(F.lit(name).alias("name"), "version",
                       F.lit(None).cast("string").alias("stage"),
                       F.lit(run_id).alias("run_id"), F.lit(path).alias("path"))
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what resolve_model returns; the tests compare.
+
+RESOLVE_MODEL_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY CASE WHEN stage = 'Production' THEN 0 ELSE 1 END,
+                                        version DESC NULLS LAST, started_at DESC, run_id)
+            AS INTEGER) AS rank,
+       name, version, stage, run_id, started_at, path
+FROM model_registry WHERE name = 'signal_forest'"""

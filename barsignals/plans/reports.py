@@ -10,6 +10,7 @@ from barsignals.operators.candidates import VALUE_COLUMNS
 from barsignals.operators.latest import earliest_per_key
 from barsignals.operators.topk import top_k_per_group
 from barsignals.plans import ingest, weekly
+from barsignals.plans.reference_sql import statement
 from barsignals.sources.tables import read_table
 
 # Percentile sketch accuracy: relative rank error of 1/10000.
@@ -269,3 +270,122 @@ __all__ = [
     "oversold_top_k_weekly", "volume_leaders_weekly", "signal_forward_returns",
     "signal_transitions", "rsi_quantiles_weekly", "daily_ticker_count_approx",
 ]
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the reports above return; the tests compare.
+
+DATASET_SUMMARY_SQL = statement("rsi", """
+SELECT count(*) AS daily_rows, count(DISTINCT ticker) AS daily_tickers,
+       min(date) AS first_date, max(date) AS last_date,
+       (SELECT count(*) FROM weekly) AS weekly_rows,
+       (SELECT count(DISTINCT ticker) FROM weekly) AS weekly_tickers
+FROM d""")
+ROWS_PER_TICKER_SQL = statement("rsi", """
+SELECT a.ticker, a.daily_rows, b.weekly_rows
+FROM (SELECT ticker, count(*) AS daily_rows FROM d GROUP BY 1) a
+JOIN (SELECT ticker, count(*) AS weekly_rows FROM weekly GROUP BY 1) b USING (ticker)""")
+TABLE_ROW_COUNTS_SQL = statement("rsi", """
+SELECT (SELECT count(*) FROM d) AS market_rows, (SELECT count(*) FROM weekly) AS rsi_rows,
+       (SELECT count(*) FROM prediction_log) AS prediction_rows""")
+TICKER_COVERAGE_SQL = statement("rsi", """
+SELECT a.ticker, a.first_date, a.last_date, a.daily_rows, b.weeks,
+       i.ticker IS NOT NULL AS known, i.tracked
+FROM (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS daily_rows
+      FROM d GROUP BY 1) a
+JOIN (SELECT ticker, count(*) AS weeks FROM weekly GROUP BY 1) b USING (ticker)
+LEFT JOIN instruments i ON i.ticker = a.ticker""")
+WEEKLY_GAPS_SQL = statement("rsi", """
+SELECT ticker, CAST(w AS DATE) AS week_start, gap_weeks FROM (
+  SELECT ticker, unnest(generate_series(CAST(week_start + 7 AS TIMESTAMP),
+                                        CAST(nxt - 7 AS TIMESTAMP), INTERVAL 7 DAY)) AS w,
+         CAST((nxt - week_start) / 7 - 1 AS INTEGER) AS gap_weeks
+  FROM (SELECT ticker, week_start,
+               lead(week_start) OVER (PARTITION BY ticker ORDER BY week_start) AS nxt
+        FROM weekly)
+  WHERE nxt - week_start > 7)""")
+LATE_REVISIONS_SQL = statement("candidates", """
+SELECT v.ticker, v.date, v.versions, f.close AS first_close, l.close AS final_close,
+       f.volume AS first_volume, l.volume AS final_volume,
+       CAST(CAST(l.fetched_at AS DATE) - v.date AS INTEGER) AS lag_days
+FROM (SELECT ticker, date, count(*) AS versions
+      FROM (SELECT DISTINCT ticker, date, open, high, low, close, volume
+            FROM validated WHERE accepted) GROUP BY 1, 2) v
+JOIN (SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                   ORDER BY fetched_at, batch_id, close, volume) AS r
+      FROM validated WHERE accepted) f ON f.ticker = v.ticker AND f.date = v.date AND f.r = 1
+JOIN (SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                   ORDER BY fetched_at DESC, batch_id DESC, close DESC,
+                                            volume DESC) AS r
+      FROM validated WHERE accepted) l ON l.ticker = v.ticker AND l.date = v.date AND l.r = 1
+WHERE v.versions > 1""")
+LATE_ARRIVALS_SQL = statement("candidates", """
+SELECT f.ticker, f.date, f.fetched_at AS first_fetched_at, f.batch_id AS first_batch_id,
+       b.mode AS first_mode, CAST(CAST(f.fetched_at AS DATE) - f.date AS INTEGER) AS delay_days
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date ORDER BY fetched_at, batch_id) AS r
+      FROM validated WHERE accepted) f
+LEFT JOIN fetch_batches b USING (batch_id)
+WHERE f.r = 1 AND CAST(f.fetched_at AS DATE) - f.date > 7""")
+BATCH_COMPLETENESS_SQL = statement("candidates", """
+SELECT i.batch_id, b.mode, b.run_date, b.tickers_requested,
+       coalesce(fr.n, 0) AS feed_rows, coalesce(pr.n, 0) AS payload_rows,
+       coalesce(vr.acc, 0) AS accepted, coalesce(vr.rej, 0) AS rejected,
+       coalesce(vr.td, 0) AS tickers_delivered,
+       coalesce(fr.n, 0) + coalesce(pr.n, 0) = 0 AS empty
+FROM (SELECT batch_id FROM fetch_batches UNION SELECT batch_id FROM bar_feed
+      UNION SELECT batch_id FROM vendor_payloads) i
+LEFT JOIN fetch_batches b USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS n FROM bar_feed GROUP BY 1) fr USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) AS n
+           FROM (SELECT batch_id FROM csv UNION ALL SELECT batch_id FROM json) GROUP BY 1) pr
+  USING (batch_id)
+LEFT JOIN (SELECT batch_id, count(*) FILTER (WHERE accepted) AS acc,
+                  count(*) FILTER (WHERE NOT accepted) AS rej,
+                  count(DISTINCT ticker) FILTER (WHERE accepted) AS td
+           FROM validated GROUP BY 1) vr USING (batch_id)
+WHERE i.batch_id IS NOT NULL""")
+UNKNOWN_TICKERS_SQL = statement("candidates", """
+SELECT coalesce(f.ticker, i.ticker) AS ticker,
+       CASE WHEN i.ticker IS NULL THEN 'fed_only' ELSE 'master_only' END AS side,
+       coalesce(f.n, 0) AS candidate_rows, i.tracked
+FROM (SELECT ticker, count(*) AS n FROM candidates WHERE ticker IS NOT NULL GROUP BY 1) f
+FULL OUTER JOIN instruments i ON i.ticker = f.ticker
+WHERE f.ticker IS NULL OR i.ticker IS NULL""")
+BARS_OUTSIDE_LISTING_SQL = statement("daily", """
+SELECT d.ticker, d.date, i.listed_on, i.delisted_on,
+       CASE WHEN d.date < i.listed_on THEN 'before_listing' ELSE 'after_delisting' END AS issue
+FROM d JOIN instruments i ON i.ticker = d.ticker
+WHERE d.date < i.listed_on OR (i.delisted_on IS NOT NULL AND d.date > i.delisted_on)""")
+MARKET_BREADTH_WEEKLY_SQL = statement("rsi", """
+SELECT week_start, count(*) AS tickers,
+       count(*) FILTER (WHERE signal = 'BUY') AS buy,
+       count(*) FILTER (WHERE signal = 'NEUTRAL') AS neutral,
+       count(*) FILTER (WHERE signal = 'SELL') AS sell,
+       count(*) FILTER (WHERE signal = 'BUY') / count(*) AS buy_share,
+       count(*) FILTER (WHERE signal = 'SELL') / count(*) AS sell_share
+FROM rsi_signals GROUP BY week_start""")
+OVERSOLD_TOP_K_WEEKLY_SQL = statement("rsi", """
+SELECT week_start, CAST(r AS INTEGER) AS rank, ticker, rsi, signal, close FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY rsi, ticker) AS r
+  FROM rsi_signals) WHERE r <= 10""")
+VOLUME_LEADERS_WEEKLY_SQL = statement("rsi", """
+SELECT week_start, CAST(r AS INTEGER) AS rank, ticker, volume,
+       CASE WHEN total <> 0 THEN volume / total END AS share, signal FROM (
+  SELECT *, row_number() OVER (PARTITION BY week_start ORDER BY volume DESC, ticker) AS r,
+         sum(volume) OVER (PARTITION BY week_start) AS total
+  FROM rsi_signals) WHERE r <= 10""")
+SIGNAL_FORWARD_RETURNS_SQL = statement("rsi", """
+SELECT signal, count(*) AS n, avg(next_return) AS mean_next_return_pct,
+       avg(CASE WHEN next_return > 0 THEN 1.0 ELSE 0.0 END) AS up_share
+FROM (SELECT signal, lead(ret) OVER (PARTITION BY ticker ORDER BY week_start) AS next_return
+      FROM (SELECT *, CASE WHEN prev_close <> 0
+                           THEN CAST(close - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) * 100
+                      END AS ret
+            FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY week_start) AS prev_close
+                  FROM rsi_signals)))
+WHERE next_return IS NOT NULL GROUP BY signal""")
+SIGNAL_TRANSITIONS_SQL = statement("rsi", """
+SELECT ticker, week_start, prev_week_start, prev_signal, signal, rsi FROM (
+  SELECT *, lag(week_start) OVER w AS prev_week_start, lag(signal) OVER w AS prev_signal
+  FROM rsi_signals WINDOW w AS (PARTITION BY ticker ORDER BY week_start))
+WHERE prev_signal IS NOT NULL AND signal <> prev_signal""")

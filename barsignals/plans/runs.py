@@ -22,6 +22,7 @@ from barsignals.operators import features as feat
 from barsignals.operators import weekly as wk
 from barsignals.plans import ingest, signal_log, weekly
 from barsignals.plans.features import training_matrix
+from barsignals.plans.reference_sql import statement
 from barsignals.plans.registry import DEFAULT_MODEL
 from barsignals.session import fresh_store_path
 from barsignals.sources.tables import read_table, table_path
@@ -160,3 +161,44 @@ def streaming_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _store(spark, "weekly-stream")
     return run_weekly_rollup_stream(store, table_path(data_dir, "bar_feed"),
                                     table_path(data_dir, "vendor_payloads"))
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the deterministic job queries above return; the
+# tests compare.
+
+DAILY_INGEST_RUN_SQL = statement("candidates", """
+SELECT ticker, date, open, high, low, close, volume,
+       TIMESTAMP '2024-06-04 22:00:00' AS created_at
+FROM (SELECT *, row_number() OVER (PARTITION BY ticker, date
+                                   ORDER BY fetched_at DESC, batch_id DESC, close DESC,
+                                            volume DESC) AS r
+      FROM validated
+      WHERE accepted AND date >= DATE '2024-05-28' AND date < DATE '2024-06-04'
+        AND batch_id IN (SELECT batch_id FROM fetch_batches
+                         WHERE mode = 'daily' AND run_date = DATE '2024-06-04'))
+WHERE r = 1""")
+UPSERT_MARKET_DATA_SQL = statement("candidates", """
+SELECT ticker, date, open, high, low, close, volume, landed_at AS created_at
+FROM (SELECT v.*, b.landed_at,
+             row_number() OVER (PARTITION BY v.ticker, v.date
+                                ORDER BY b.landed_at DESC, v.batch_id DESC, v.fetched_at DESC,
+                                         v.close DESC, v.volume DESC) AS r
+      FROM validated v JOIN fetch_batches b USING (batch_id) WHERE v.accepted)
+WHERE r = 1""")
+EXPORT_BARS_JSON_SQL = statement("daily", "SELECT * FROM d")
+WEEKLY_RSI_JOB_SQL = statement("rsi", """
+SELECT *, TIMESTAMP '2024-12-29 20:00:00' AS created_at,
+       TIMESTAMP '2024-12-29 20:00:00' AS updated_at
+FROM rsi_signals""", daily_in="SELECT * FROM d WHERE date <= DATE '2024-12-29'")
+EMIT_TRADING_SIGNALS_SQL = statement("rsi", """
+SELECT ticker, DATE '2024-12-29' AS signal_date, signal, rsi, close AS price,
+       CAST(0.8 AS DECIMAL(5,4)) AS confidence, CAST(NULL AS VARCHAR) AS model_version,
+       TIMESTAMP '2024-12-29 20:00:00' AS created_at
+FROM rsi_signals
+WHERE week_start = (SELECT max(week_start) FROM rsi_signals) AND signal IN ('BUY', 'SELL')
+  AND ticker NOT IN (SELECT ticker FROM signal_log WHERE signal_date = DATE '2024-12-29')""",
+    daily_in="SELECT * FROM d WHERE date <= DATE '2024-12-29'")
+STREAMING_WEEKLY_ROLLUP_SQL = statement(
+    "rsi", "SELECT ticker, week_start, week_start AS week_end, open, high, low, close, volume "
+           "FROM weekly")

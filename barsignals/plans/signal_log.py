@@ -41,3 +41,24 @@ def dedupe_signal_log_rows(log: DataFrame) -> DataFrame:
 def dedupe_signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rerun duplicates collapsed to one row per ticker, date and signal."""
     return dedupe_signal_log_rows(read_table(spark, data_dir, "signal_log"))
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the queries above return; the tests compare.
+
+LATEST_SIGNALS_SQL = """
+SELECT ticker, signal, rsi, price, confidence, signal_date FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker
+    ORDER BY signal_date DESC, created_at DESC NULLS LAST, signal DESC, rsi DESC, price DESC,
+             confidence DESC NULLS LAST, model_version DESC NULLS LAST) AS r
+  FROM signal_log) WHERE r = 1"""
+DEDUPE_SIGNAL_LOG_SQL = """
+SELECT ticker, signal_date, signal, rsi, price, confidence, model_version, created_at, n_copies
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ticker, signal_date, signal
+    ORDER BY created_at DESC NULLS LAST, rsi DESC, price DESC, confidence DESC NULLS LAST,
+             model_version DESC NULLS LAST) AS r,
+    count(*) OVER (PARTITION BY ticker, signal_date, signal) AS n_copies
+  FROM signal_log) WHERE r = 1"""

@@ -121,3 +121,33 @@ __all__ = [
     "rsi_gain_loss_averages", "weekly_rsi_lookback_run", "weekly_performance",
     "latest_week_signals", "rsi_history", "recent_bars",
 ]
+
+
+# ------------------------------------------------------------------ reference statements
+# DuckDB SQL stating what the queries above return; the tests compare.
+
+RESAMPLE_WEEKLY_SQL = reference_sql.statement(
+    "rsi", "SELECT ticker, week_start, week_start AS week_end, open, high, low, close, volume "
+           "FROM weekly")
+RSI_GAIN_LOSS_AVERAGES_SQL = reference_sql.statement(
+    "rsi", "SELECT ticker, week_start, delta, gain, loss, avg_gain, avg_loss, rsi_raw FROM rsi")
+WEEKLY_PERFORMANCE_SQL = reference_sql.statement("rsi", """
+SELECT ticker, week_start, close, rsi, signal, prev_close,
+       CASE WHEN prev_close <> 0
+            THEN CAST(close - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) * 100 END
+         AS week_return_pct
+FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY week_start) AS prev_close
+      FROM rsi_signals)""")
+LATEST_WEEK_SIGNALS_SQL = reference_sql.statement("rsi", """
+SELECT ticker, week_start, rsi, close, signal FROM rsi_signals
+WHERE week_start = (SELECT max(week_start) FROM rsi_signals) AND signal IN ('BUY', 'SELL')""")
+WEEKLY_RSI_LOOKBACK_RUN_SQL = reference_sql.statement(
+    "rsi", "SELECT * FROM rsi_signals",
+    daily_in="""SELECT * FROM d WHERE date BETWEEN DATE '2024-12-29' - 180 AND DATE '2024-12-29'
+                UNION ALL
+                SELECT * FROM d WHERE NOT EXISTS (
+                  SELECT 1 FROM d WHERE date BETWEEN DATE '2024-12-29' - 180 AND DATE '2024-12-29')""")
+RSI_HISTORY_SQL = reference_sql.statement(
+    "rsi", "SELECT ticker, week_end, rsi, signal FROM rsi_signals WHERE ticker = '^QMX'")
+RECENT_BARS_SQL = reference_sql.statement(
+    "daily", "SELECT * FROM d WHERE ticker = '^QMX' ORDER BY date DESC LIMIT 10")

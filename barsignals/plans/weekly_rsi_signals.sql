@@ -1,11 +1,11 @@
 -- Weekly bars of D with the 14-period smoothed RSI and its signal, as a
--- recursive CTE.  Continues the CTE list of clean_daily_bars.sql; defines
--- weekly and rsi.
+-- recursive CTE over the daily rows in daily_in (D, or a window of it).
+-- Defines weekly, steps, rec, rsi and rsi_signals.
 weekly AS (
   SELECT ticker, CAST(date_trunc('week', date) AS DATE) + 6 AS week_start,
          arg_min(open, date) AS open, max(high) AS high, min(low) AS low,
          arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume
-  FROM d GROUP BY 1, 2
+  FROM daily_in GROUP BY 1, 2
 ),
 steps AS MATERIALIZED (
   SELECT *, row_number() OVER o AS n, CAST(close AS DOUBLE) - lag(CAST(close AS DOUBLE)) OVER o AS delta
