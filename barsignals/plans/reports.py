@@ -11,6 +11,7 @@ from barsignals.operators.latest import earliest_per_key
 from barsignals.operators.topk import top_k_per_group
 from barsignals.plans import ingest, weekly
 from barsignals.plans.reference_sql import statement
+from barsignals.plans.signal_log import dedupe_signal_log_rows
 from barsignals.sources.tables import read_table
 
 # Percentile sketch accuracy: relative rank error of 1/10000.
@@ -269,9 +270,53 @@ __all__ = [
     "unknown_tickers", "bars_outside_listing", "market_breadth_weekly",
     "oversold_top_k_weekly", "volume_leaders_weekly", "signal_forward_returns",
     "signal_transitions", "rsi_quantiles_weekly", "daily_ticker_count_approx",
+    "sector_breadth_weekly", "signal_log_consistency",
 ]
 
 
+def sector_breadth_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per week and instrument sector: tickers oversold, overbought and neutral.
+
+    Tickers unknown to the instrument master, or without a sector, fall in a
+    NULL sector.  The weekly rows meet the master in one join on ticker.
+    """
+    rsi = weekly.weekly_rsi_signals(spark, data_dir).select("ticker", "week_start", "signal")
+    master = read_table(spark, data_dir, "instruments").select("ticker", "sector")
+    per = rsi.join(master, "ticker", "left").groupBy("week_start", "sector").agg(
+        F.count(F.lit(1)).alias("tickers"),
+        F.count(F.when(F.col("signal") == BUY, 1)).alias("buy"),
+        F.count(F.when(F.col("signal") == NEUTRAL, 1)).alias("neutral"),
+        F.count(F.when(F.col("signal") == SELL, 1)).alias("sell"))
+    return per.select("week_start", "sector", "tickers", "buy", "neutral", "sell",
+                      (F.col("buy") / F.col("tickers")).alias("buy_share"),
+                      (F.col("sell") / F.col("tickers")).alias("sell_share"))
+
+
+def signal_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How logged signals agree with the signal recomputed from clean bars.
+
+    Each distinct logged (ticker, signal_date, signal) is matched to the
+    ticker's weekly row whose week ends on the signal date.  Per logged
+    signal: logged rows, matched rows, rows whose recomputed signal agrees,
+    the agreeing share and the mean absolute RSI difference.  Earlier runs
+    restarted the RSI on a 180-day window, so disagreement measures how much
+    that restart moved the signals.
+    """
+    logged = dedupe_signal_log_rows(read_table(spark, data_dir, "signal_log")).select(
+        "ticker", F.col("signal_date").alias("week_start"), F.col("signal").alias("logged"),
+        F.col("rsi").alias("logged_rsi"))
+    rsi = weekly.weekly_rsi_signals(spark, data_dir).select("ticker", "week_start", "signal", "rsi")
+    joined = logged.join(rsi, ["ticker", "week_start"], "left")
+    matched = F.col("signal").isNotNull()
+    return joined.groupBy(F.col("logged").alias("signal")).agg(
+        F.count(F.lit(1)).alias("logged"),
+        F.count(F.when(matched, 1)).alias("matched"),
+        F.count(F.when(F.col("signal") == F.col("logged"), 1)).alias("agree"),
+        F.try_divide(F.count(F.when(F.col("signal") == F.col("logged"), 1)),
+                     F.count(F.when(matched, 1))).cast("double").alias("agree_share"),
+        F.avg(F.abs(F.col("logged_rsi") - F.col("rsi")).cast("double")).alias("mean_abs_rsi_diff"))
+
+
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what the reports above return; the tests compare.
 
@@ -389,3 +434,24 @@ SELECT ticker, week_start, prev_week_start, prev_signal, signal, rsi FROM (
   SELECT *, lag(week_start) OVER w AS prev_week_start, lag(signal) OVER w AS prev_signal
   FROM rsi_signals WINDOW w AS (PARTITION BY ticker ORDER BY week_start))
 WHERE prev_signal IS NOT NULL AND signal <> prev_signal""")
+SECTOR_BREADTH_WEEKLY_SQL = statement("rsi", """
+SELECT r.week_start, i.sector, count(*) AS tickers,
+       count(*) FILTER (WHERE r.signal = 'BUY') AS buy,
+       count(*) FILTER (WHERE r.signal = 'NEUTRAL') AS neutral,
+       count(*) FILTER (WHERE r.signal = 'SELL') AS sell,
+       count(*) FILTER (WHERE r.signal = 'BUY') / count(*) AS buy_share,
+       count(*) FILTER (WHERE r.signal = 'SELL') / count(*) AS sell_share
+FROM rsi_signals r LEFT JOIN instruments i USING (ticker)
+GROUP BY r.week_start, i.sector""")
+SIGNAL_LOG_CONSISTENCY_SQL = statement("rsi", """
+SELECT l.signal, count(*) AS logged, count(r.signal) AS matched,
+       count(*) FILTER (WHERE r.signal = l.signal) AS agree,
+       CASE WHEN count(r.signal) > 0
+            THEN count(*) FILTER (WHERE r.signal = l.signal) / count(r.signal) END AS agree_share,
+       avg(CAST(abs(l.rsi - r.rsi) AS DOUBLE)) AS mean_abs_rsi_diff
+FROM (SELECT DISTINCT ticker, signal_date, signal,
+             first(rsi ORDER BY created_at DESC NULLS LAST, rsi DESC, price DESC,
+                   confidence DESC NULLS LAST, model_version DESC NULLS LAST) AS rsi
+      FROM signal_log GROUP BY ticker, signal_date, signal) l
+LEFT JOIN rsi_signals r ON r.ticker = l.ticker AND r.week_start = l.signal_date
+GROUP BY l.signal""")

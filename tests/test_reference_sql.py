@@ -51,6 +51,8 @@ CASES = [
     (reports.volume_leaders_weekly, reports.VOLUME_LEADERS_WEEKLY_SQL),
     (reports.signal_forward_returns, reports.SIGNAL_FORWARD_RETURNS_SQL),
     (reports.signal_transitions, reports.SIGNAL_TRANSITIONS_SQL),
+    (reports.sector_breadth_weekly, reports.SECTOR_BREADTH_WEEKLY_SQL),
+    (reports.signal_log_consistency, reports.SIGNAL_LOG_CONSISTENCY_SQL),
     (signal_log.latest_signals, signal_log.LATEST_SIGNALS_SQL),
     (runs.dedupe_signal_log, signal_log.DEDUPE_SIGNAL_LOG_SQL),
     (prediction_log.recent_predictions, prediction_log.RECENT_PREDICTIONS_SQL),
