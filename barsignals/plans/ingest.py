@@ -17,7 +17,7 @@ from barsignals.operators.latest import latest_per_key
 from barsignals.plans.reference_sql import statement
 from barsignals.sources.feed import normalize_feed
 from barsignals.sources.payloads import parse_csv_payloads, parse_json_payloads
-from barsignals.sources.tables import read_table
+from barsignals.sources.tables import ensure_parallel, read_table
 
 DEFAULT_START = "2020-01-01"
 DEFAULT_AS_OF = "2025-01-01"
@@ -44,7 +44,7 @@ def feed_rows(spark: SparkSession, data_dir: str, start=None, end=None,
         raw = raw.where(F.col("bar_ts") >= _ts(start))
     if end is not None:
         raw = raw.where(F.col("bar_ts") < _ts(end))
-    return normalize_feed(raw)
+    return normalize_feed(ensure_parallel(raw, "ticker", "bar_ts", "fetched_at"))
 
 
 def _landed(df: DataFrame, fetched_before) -> DataFrame:

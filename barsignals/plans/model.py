@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from barsignals.operators import ml
 from barsignals.plans import reference_sql
 from barsignals.plans.features import _RAW_FEATURES, latest_features, signal_features, training_matrix
-from barsignals.schemas import FEATURE_COLUMNS
 from barsignals.session import checkpoint_dir
 
 
@@ -106,7 +105,7 @@ def predict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
                          "prob_BUY", "prob_NEUTRAL", "prob_SELL", "confidence")
 
 
-__all__ = ["FEATURE_COLUMNS", "class_distribution", "stratified_split", "class_weights",
+__all__ = ["class_distribution", "stratified_split", "class_weights",
            "train_forest", "holdout_accuracy", "cross_validate", "classification_report",
            "confusion_matrix", "feature_importance", "predict_signals"]
 

@@ -54,8 +54,9 @@ def candidate_stream(spark: SparkSession, feed_path: str, payloads_path: str,
                      max_files: int | None = None) -> DataFrame:
     """Feed rows and parsed payload rows as one stream of candidates.
 
-    ``feed_key`` marks feed rows so a micro-batch can record the
-    (batch_id, ticker) pairs the fallback rule looks at.
+    ``source`` tells feed rows from JSON and CSV rows, so a micro-batch can
+    record the (batch_id, ticker) pairs of the feed that the CSV fallback
+    rule looks at.
     """
     feed = normalize_feed(file_stream(spark, feed_path, schemas.BAR_FEED, max_files))
     payloads = file_stream(spark, payloads_path, schemas.VENDOR_PAYLOADS, max_files)
