@@ -156,3 +156,52 @@ def test_store_is_under_configured_root(spark):
     root = spark.conf.get("spark.barsignals.store")
     assert fresh_store_path(spark, "x").startswith(root)
     assert os.path.isabs(root)
+
+
+def test_full_ingest_writes_d_quarantine_and_log(spark, small_dir):
+    store = new_store(spark)
+    from barsignals.jobs.ingest import run_full_ingest
+    written = frame(run_full_ingest(store, small_dir))
+    table = frame(store.read("market_data")).drop(columns=["created_at"])
+    d = frame(ingest.clean_daily_bars(spark, small_dir).select(*ingest.DAILY_COLUMNS))
+    keys = ["ticker", "date"]
+    assert table.sort_values(keys).reset_index(drop=True).equals(d.sort_values(keys).reset_index(drop=True))
+    assert len(written) == len(d)
+    quarantine = frame(store.read("quarantine"))
+    rejected = ingest.validated_bars(spark, small_dir, "2020-01-01", "2025-01-01").where("NOT accepted")
+    assert len(quarantine) == rejected.count() and quarantine["reason"].notna().all()
+    log = frame(store.read("pipeline_runs"))
+    assert log["status"].tolist() == ["SUCCESS"] and log["records_processed"].tolist() == [len(d)]
+
+
+def test_training_job_records_metrics_and_registers(spark, small_dir):
+    metrics = frame(runs.training_job(spark, small_dir))
+    assert metrics["run_id"].nunique() == 1
+    kinds = metrics.groupby("kind")["key"].apply(set).to_dict()
+    assert {"n_estimators", "max_depth", "min_samples_leaf", "train_rows", "test_rows"} <= kinds["param"]
+    assert {"train_accuracy", "test_accuracy", "cv_mean", "cv_std"} <= kinds["metric"]
+    assert len(kinds["importance"]) == 5
+    value = dict(zip(metrics["key"], metrics["value"]))
+    assert value["test_accuracy"] >= 0.9 and 0 <= value["cv_mean"] <= 1
+    imp = metrics[metrics["kind"] == "importance"]
+    assert abs(imp["value"].sum() - 1) < 1e-9
+    assert imp.sort_values("value")["key"].iloc[-1] == "rsi_normalized"
+
+
+def test_prediction_job_scores_every_ticker_with_json_payloads(spark, small_dir):
+    import json
+    out = frame(runs.prediction_job(spark, small_dir, now=T1))
+    latest = frame(weekly.weekly_rsi_signals(spark, small_dir).groupBy("ticker").agg(
+        F.max("week_start").alias("w")))
+    assert sorted(out["ticker"]) == sorted(latest["ticker"])
+    for r in out.itertuples():
+        probs = json.loads(r.probabilities)
+        assert set(probs) == {"BUY", "NEUTRAL", "SELL"}
+        assert abs(sum(probs.values()) - 1) < 1e-9
+        assert r.prediction == max(probs, key=probs.get)
+        feats = json.loads(r.features)
+        assert set(feats) == {"rsi", "volume_ratio", "price_vs_ma10", "volatility", "rsi_momentum"}
+        assert 0 <= feats["rsi"] <= 100
+    assert (out["model_name"] == "signal_forest").all()
+    assert (out["model_version"] == "12").all()
+    assert (out["created_at"] == T1).all()
