@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from barsignals.functions import BUY, NEUTRAL, SELL
 from barsignals.schemas import FEATURE_COLUMNS
+from barsignals.session import checkpoint_dir
 
 # Fixed class ids, whatever the class frequencies.
 LABELS = {BUY: 0.0, NEUTRAL: 1.0, SELL: 2.0}
@@ -114,6 +115,10 @@ def stratified_split(matrix: DataFrame, seed: int = SEED, test_share: float = TE
     counts of a class differ by at most one.  A class with a single row is an
     error, as a stratified split cannot place it.
     """
+    # The split reads its input three times (class counts, bucket counts,
+    # ranking), so the input is materialised once in the checkpoint folder.
+    checkpoint_dir(matrix.sparkSession)
+    matrix = matrix.checkpoint(eager=True)
     counts = matrix.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     quotas = split_quotas(counts, test_share)
     small = quotas.collect()  # one row per class
