@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions import BUY, SELL, week_ending_sunday
+from barsignals.functions import BUY, SELL
 from barsignals.jobs.store import Store
 from barsignals.operators import weekly as wk
 
@@ -21,15 +21,16 @@ class EmptyInputError(RuntimeError):
     """A weekly run with no daily input rows."""
 
 
-def signals_for_run(rsi: DataFrame, daily: DataFrame, run_date, now,
+def signals_for_run(rsi: DataFrame, run_date, now,
                     already_logged: DataFrame | None = None) -> DataFrame:
     """BUY / SELL rows of the globally latest week, stamped with the run date.
 
-    The latest week is the week of the greatest daily date (a global max, one
-    row out).  A ticker already holding a signal for this run date in
-    ``already_logged`` is left out, so reruns add nothing.
+    The latest week is the greatest ``week_start`` of ``rsi`` (a global max,
+    one row out).  A ticker already holding a signal for this run date in
+    ``already_logged`` is left out, so reruns add nothing.  ``rsi`` is read
+    twice, so callers pass a materialised frame.
     """
-    latest = daily.agg(week_ending_sunday(F.max("date")).alias("week_start"))
+    latest = rsi.agg(F.max("week_start").alias("week_start"))
     run = F.lit(str(run_date)).cast("date")
     rows = (rsi.join(F.broadcast(latest), "week_start", "left_semi")
             .where(F.col("signal").isin(BUY, SELL))
@@ -56,14 +57,14 @@ def run_weekly(store: Store, daily: DataFrame, as_of="2024-12-29", now=None,
     now = now or dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time(20, 0))
     cut = dt.date.fromisoformat(str(as_of))
     daily = daily.where(F.col("date") <= F.lit(cut.isoformat()).cast("date"))
-    if daily.isEmpty():
-        raise EmptyInputError(f"no daily bars up to {as_of}")
     rsi = wk.weekly_rsi(daily).checkpoint(eager=True)
+    if rsi.isEmpty():
+        raise EmptyInputError(f"no daily bars up to {as_of}")
     store.upsert_keep_created("rsi_weekly", rsi, WEEKLY_KEYS, now)
     logged = store.read("trading_signals").select("ticker", "signal_date")
     if signal_log is not None:
         logged = logged.unionByName(signal_log.select("ticker", "signal_date"))
-    store.append("trading_signals", signals_for_run(rsi, daily, as_of, now, logged))
+    store.append("trading_signals", signals_for_run(rsi, as_of, now, logged))
     return store.read("rsi_weekly")
 
 
@@ -77,7 +78,7 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
     """
     cols = ["ticker", "date", "open", "high", "low", "close", "volume"]
     prev = previous_daily.select(*cols)
-    cur = daily.select(*cols)
+    cur = daily.select(*cols).checkpoint(eager=True)
     changed = cur.exceptAll(prev).select("ticker").unionByName(
         prev.exceptAll(cur).select("ticker")).distinct()
     touched = cur.join(changed, "ticker", "left_semi")

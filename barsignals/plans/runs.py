@@ -108,9 +108,8 @@ def emit_trading_signals(spark: SparkSession, data_dir: str, run_date="2024-12-2
     """Signals a weekly run appends for ``run_date``, skipping ones already logged."""
     store = _store(spark, "signals")
     now = now or dt.datetime.combine(dt.date.fromisoformat(str(run_date)), dt.time(20, 0))
-    daily = weekly.daily_up_to(spark, data_dir, run_date)
-    rsi = wk.weekly_rsi(daily)
-    rows = weekly_job.signals_for_run(rsi, daily, run_date, now,
+    rsi = wk.weekly_rsi(weekly.daily_up_to(spark, data_dir, run_date)).checkpoint(eager=True)
+    rows = weekly_job.signals_for_run(rsi, run_date, now,
                                       read_table(spark, data_dir, "signal_log")).checkpoint(eager=True)
     store.append("trading_signals", rows)
     return rows
