@@ -145,3 +145,38 @@ FROM (SELECT *, CASE WHEN CASE WHEN json_valid(probabilities)
                                THEN json_type(probabilities) = 'OBJECT' ELSE false END
                      THEN probabilities END AS p
       FROM prediction_log)"""
+PARSE_PREDICTION_PAYLOADS_SQL = """
+WITH j AS (
+  SELECT *,
+         CASE WHEN CASE WHEN json_valid(features) THEN json_type(features) = 'OBJECT'
+                        ELSE false END THEN features END AS f,
+         CASE WHEN CASE WHEN json_valid(probabilities) THEN json_type(probabilities) = 'OBJECT'
+                        ELSE false END THEN probabilities END AS p
+  FROM prediction_log
+), v AS (
+  SELECT *,
+    TRY_CAST(json_extract_string(f, '$.rsi') AS DOUBLE) AS rsi,
+    TRY_CAST(json_extract_string(f, '$.volume_ratio') AS DOUBLE) AS volume_ratio,
+    TRY_CAST(json_extract_string(f, '$.price_vs_ma10') AS DOUBLE) AS price_vs_ma10,
+    TRY_CAST(json_extract_string(f, '$.volatility') AS DOUBLE) AS volatility,
+    TRY_CAST(json_extract_string(f, '$.rsi_momentum') AS DOUBLE) AS rsi_momentum,
+    TRY_CAST(json_extract_string(p, '$."' || list_filter(json_keys(p),
+             lambda k: lower(k) = 'buy')[1] || '"') AS DOUBLE) AS prob_buy,
+    TRY_CAST(json_extract_string(p, '$."' || list_filter(json_keys(p),
+             lambda k: lower(k) IN ('neutral', 'hold'))[1] || '"') AS DOUBLE) AS prob_neutral,
+    TRY_CAST(json_extract_string(p, '$."' || list_filter(json_keys(p),
+             lambda k: lower(k) = 'sell')[1] || '"') AS DOUBLE) AS prob_sell,
+    coalesce(len(list_filter(json_keys(p), lambda k: k IN ('buy', 'sell', 'hold'))) > 0, false)
+      AS legacy_keys
+  FROM j
+)
+SELECT ticker, prediction_date,
+       CASE WHEN upper(prediction) = 'HOLD' THEN 'NEUTRAL' ELSE upper(prediction) END AS prediction,
+       model_version, rsi, volume_ratio, price_vs_ma10, volatility, rsi_momentum,
+       prob_buy, prob_neutral, prob_sell,
+       coalesce(f IS NOT NULL AND p IS NOT NULL AND rsi IS NOT NULL AND volume_ratio IS NOT NULL
+                AND price_vs_ma10 IS NOT NULL AND volatility IS NOT NULL
+                AND rsi_momentum IS NOT NULL AND prob_buy IS NOT NULL
+                AND prob_neutral IS NOT NULL AND prob_sell IS NOT NULL, false) AS payload_ok,
+       legacy_keys, created_at
+FROM v"""

@@ -56,6 +56,7 @@ CASES = [
     (signal_log.latest_signals, signal_log.LATEST_SIGNALS_SQL),
     (runs.dedupe_signal_log, signal_log.DEDUPE_SIGNAL_LOG_SQL),
     (prediction_log.recent_predictions, prediction_log.RECENT_PREDICTIONS_SQL),
+    (prediction_log.parse_prediction_payloads, prediction_log.PARSE_PREDICTION_PAYLOADS_SQL),
     (prediction_log.prediction_hit_rate, prediction_log.PREDICTION_HIT_RATE_SQL),
     (features.signal_features, features.SIGNAL_FEATURES_SQL),
     (features.latest_features, features.LATEST_FEATURES_SQL),
