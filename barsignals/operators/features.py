@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from barsignals.schemas import FEATURE_COLUMNS
 
-# Defaults filled after the first-row filter, as the original feature query does.
+# Defaults filled after the first-row filter.
 FEATURE_DEFAULTS = {"price_vs_ma10": 1.0, "volatility": 0.02, "rsi_momentum": 0.0}
 VOLUME_FRAME = 4
 PRICE_FRAME = 10

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from barsignals.functions import classify_rsi, round_half_up, week_ending_sunday
 
 RSI_PERIOD = 14
-# avg_loss of exactly 0 is replaced by this before dividing, as the original
-# indicator does, so a series that never falls has RSI 100 and a flat one 0.
+# avg_loss of exactly 0 is replaced by this before dividing, so a series that
+# never falls has RSI 100 and a flat one 0.
 ZERO_LOSS_GUARD = 1e-10
 
 WEEKLY_COLUMNS = ["ticker", "week_start", "week_end", "open", "high", "low", "close", "volume"]

@@ -64,7 +64,7 @@ def lookback_daily(daily: DataFrame, as_of, lookback_days: int = 180) -> DataFra
 
 def weekly_rsi_lookback_run(spark: SparkSession, data_dir: str, as_of="2024-12-29",
                             lookback_days: int = 180) -> DataFrame:
-    """One run of the original weekly job: RSI restarted on the lookback window.
+    """A weekly run with a lookback window: RSI restarted on the window.
 
     The averages start afresh at each ticker's first kept week, so that week
     has RSI 0 and BUY.
