@@ -71,6 +71,15 @@ class Store:
             df = df.drop("year")
         return df
 
+    def read_touched(self, table: str, keys: DataFrame) -> DataFrame:
+        """Stored rows of the year partitions that ``keys`` (with the table's
+        date column) touch; the year list is broadcast, so only those
+        partitions are scanned (dynamic partition pruning)."""
+        part = TABLES[table][1]
+        years = keys.select(F.year(part).alias("year")).distinct()
+        return (self.read(table, keep_partition=True)
+                .join(F.broadcast(years), "year", "left_semi").drop("year"))
+
     def append(self, table: str, df: DataFrame) -> None:
         schema = TABLES[table][0]
         cols = [f.name for f in schema.fields] if schema is not None else df.columns

@@ -79,7 +79,7 @@ class StreamingIngest:
 
     def _merge_best(self, table: str, new: DataFrame, keys: list[str], payload: list[str]) -> None:
         """Keep, per key, the better of the stored and the new row."""
-        stored = self.store.read(table).join(new.select(*keys), keys, "left_semi")
+        stored = self.store.read_touched(table, new).join(new.select(*keys), keys, "left_semi")
         best = latest_per_key(stored.unionByName(new), keys, LATEST_ORDER, payload)
         self.store.upsert_last_write_wins(table, best.checkpoint(eager=True), keys)
 
@@ -108,13 +108,15 @@ class StreamingIngest:
 
         # Rebuild every key this batch delivered, plus keys of CSV rows that a
         # newly seen feed pair has just made ineligible.
+        # A newly seen feed pair can retract CSV rows of any date, so this
+        # lookup reads the whole CSV state (CSV is a fallback: it stays small).
         csv_all = store.read("stream_csv")
         retracted = csv_all.join(fresh_pairs, ["batch_id", "ticker"], "left_semi").select(*DAILY_KEYS)
         touched = (accepted.select(*DAILY_KEYS).unionByName(retracted).distinct()
                    .checkpoint(eager=True))
         eligible_csv = (csv_all.join(touched, DAILY_KEYS, "left_semi")
                         .join(store.read("stream_feed_keys"), ["batch_id", "ticker"], "left_anti"))
-        primary = store.read("stream_primary").join(touched, DAILY_KEYS, "left_semi")
+        primary = store.read_touched("stream_primary", touched).join(touched, DAILY_KEYS, "left_semi")
         best = latest_per_key(primary.unionByName(eligible_csv), DAILY_KEYS, LATEST_ORDER,
                               STATE_COLUMNS[2:])
         rows = best.select(*DAILY_COLUMNS, F.lit(now).cast("timestamp_ntz").alias("created_at"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from barsignals.functions import week_ending_sunday
 from barsignals.jobs.store import Store
@@ -29,7 +30,11 @@ class StreamingWeeklyRollup(StreamingIngest):
     def process(self, candidates: DataFrame, epoch_id: int) -> DataFrame:
         touched = super().process(candidates, epoch_id)
         weeks = touched.select("ticker", week_ending_sunday("date").alias("week_start")).distinct()
-        daily = (self.store.read("market_data")
+        # A week can straddle New Year, so both its Monday and its Sunday
+        # name the year partitions to read.
+        span = weeks.select(F.col("week_start").alias("date")).unionByName(
+            weeks.select(F.date_sub("week_start", 6).alias("date")))
+        daily = (self.store.read_touched("market_data", span)
                  .withColumn("week_start", week_ending_sunday("date"))
                  .join(weeks, WEEK_KEYS, "left_semi").drop("week_start"))
         rebuilt = resample_weekly(daily).checkpoint(eager=True)
