@@ -6,6 +6,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,6 +32,17 @@ def normalize_ticker(c: Column | str) -> Column:
     return F.upper(F.btrim(_col(c), F.lit(WHITESPACE)))
 
 
+def timestamp_ntz(value) -> Column:
+    """A zone-less timestamp literal from a ``datetime``, ``date`` or ISO text.
+
+    The value goes through its ISO text, so the result never depends on the
+    Python process's or the session's time zone.
+    """
+    if isinstance(value, (dt.datetime, dt.date)):
+        value = value.isoformat(sep=" ") if isinstance(value, dt.datetime) else value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
 def calendar_date(c: Column | str) -> Column:
     """Calendar date of a zone-less timestamp; the time of day is ignored."""
     return F.to_date(_col(c))

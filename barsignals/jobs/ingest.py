@@ -8,6 +8,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.functions import timestamp_ntz
 from barsignals.jobs.store import Store
 from barsignals.operators import candidates as cand
 from barsignals.operators.latest import latest_per_key
@@ -28,7 +29,7 @@ def quarantine_rows(validated: DataFrame, now) -> DataFrame:
     return rejected.select(
         "source", "ticker", "date", "batch_id", "fetched_at", "reason",
         *[F.col(f"raw_{c}").alias(c) for c in cand.VALUE_COLUMNS],
-        F.lit(now).cast("timestamp_ntz").alias("quarantined_at"))
+        timestamp_ntz(now).alias("quarantined_at"))
 
 
 def run_log_row(spark: SparkSession, run_date, status: str, records: int,
@@ -73,7 +74,7 @@ def run_full_ingest(store: Store, data_dir: str, start=ingest.DEFAULT_START,
     validated = ingest.validated_bars(spark, data_dir, start, as_of, keep_raw=True)
     accepted = validated.where("accepted")
     latest = ingest.latest_accepted(accepted)
-    rows = latest.select(*ingest.DAILY_COLUMNS, F.lit(now).cast("timestamp_ntz").alias("created_at"))
+    rows = latest.select(*ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
     return _ingest(store, validated, rows, as_of, now, started)
 
 
@@ -101,7 +102,7 @@ def run_daily_ingest(store: Store, data_dir: str, run_date="2024-06-04", now=Non
     validated = (ingest.validated_bars(spark, data_dir, window_start, run, keep_raw=True)
                  .join(batches, "batch_id", "left_semi"))
     rows = ingest.latest_accepted(validated.where("accepted")).select(
-        *ingest.DAILY_COLUMNS, F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        *ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
     return _ingest(store, validated, rows, run, now, started)
 
 

@@ -8,6 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barsignals.functions import timestamp_ntz
 from barsignals.jobs.store import Store
 from barsignals.operators import ml
 from barsignals.plans.registry import DEFAULT_MODEL, rank_versions
@@ -44,7 +45,7 @@ def prediction_rows(scored: DataFrame, name: str, version: str, now) -> DataFram
         feats.alias("features"), F.col("predicted_signal").alias("prediction"),
         probs.alias("probabilities"), F.lit(name).alias("model_name"),
         F.lit(version).alias("model_version"),
-        F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        timestamp_ntz(now).alias("created_at"))
 
 
 def run_prediction(store: Store, features: DataFrame, registry: DataFrame,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from barsignals import schemas
+from barsignals.functions import timestamp_ntz
 from barsignals.session import checkpoint_dir
 
 TABLES = {
@@ -134,7 +135,7 @@ class Store:
         ``only_changed``, a batch row equal to the stored one in ``compare``
         columns leaves the stored row and its timestamps as they were.
         """
-        now_c = F.lit(now).cast("timestamp_ntz")
+        now_c = timestamp_ntz(now)
         stored, batch_y = self._touched(table, batch)
         value_cols = [c for c in batch.columns if c not in keys and c not in ("created_at", "updated_at")]
         s = stored.select(*keys, *[F.col(c).alias(f"s_{c}") for c in value_cols + ["created_at", "updated_at", "year"]])

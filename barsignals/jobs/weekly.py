@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions import BUY, SELL
+from barsignals.functions import BUY, SELL, timestamp_ntz
 from barsignals.jobs.store import Store
 from barsignals.operators import weekly as wk
 
@@ -38,7 +38,7 @@ def signals_for_run(rsi: DataFrame, run_date, now,
                     F.col("close").alias("price"),
                     F.lit(RULE_CONFIDENCE).cast("decimal(5,4)").alias("confidence"),
                     F.lit(None).cast("string").alias("model_version"),
-                    F.lit(now).cast("timestamp_ntz").alias("created_at")))
+                    timestamp_ntz(now).alias("created_at")))
     if already_logged is not None:
         logged = already_logged.where(F.col("signal_date") == run).select("ticker", "signal_date")
         rows = rows.join(logged, ["ticker", "signal_date"], "left_anti")

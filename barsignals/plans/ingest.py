@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.functions import normalize_ticker
+from barsignals.functions import normalize_ticker, timestamp_ntz
 from barsignals.operators import candidates as cand
 from barsignals.operators.latest import latest_per_key
 from barsignals.plans.reference_sql import statement
@@ -50,7 +50,7 @@ def feed_rows(spark: SparkSession, data_dir: str, start=None, end=None,
 def _landed(df: DataFrame, fetched_before) -> DataFrame:
     if fetched_before is None:
         return df
-    return df.where(F.col("fetched_at") < F.lit(str(fetched_before)).cast("timestamp_ntz"))
+    return df.where(F.col("fetched_at") < timestamp_ntz(fetched_before))
 
 
 def payloads(spark: SparkSession, data_dir: str, fetched_before=None) -> DataFrame:
@@ -116,7 +116,7 @@ def clean_daily_bars(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     ``created_at`` is ``now`` (default: the current local time).  With
     ``fetched_before`` only rows landed before that time count.
     """
-    created = F.lit(now).cast("timestamp_ntz") if now is not None else F.localtimestamp()
+    created = timestamp_ntz(now) if now is not None else F.localtimestamp()
     latest = latest_accepted(accepted_bars(spark, data_dir, start, as_of, fetched_before))
     return latest.select(*DAILY_COLUMNS, created.alias("created_at"))
 

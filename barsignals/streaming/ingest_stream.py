@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals import schemas
+from barsignals.functions import timestamp_ntz
 from barsignals.jobs.ingest import quarantine_rows
 from barsignals.jobs.store import Store
 from barsignals.operators import candidates as cand
@@ -119,7 +120,7 @@ class StreamingIngest:
         primary = store.read_touched("stream_primary", touched).join(touched, DAILY_KEYS, "left_semi")
         best = latest_per_key(primary.unionByName(eligible_csv), DAILY_KEYS, LATEST_ORDER,
                               STATE_COLUMNS[2:])
-        rows = best.select(*DAILY_COLUMNS, F.lit(now).cast("timestamp_ntz").alias("created_at"))
+        rows = best.select(*DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
         rows = rows.checkpoint(eager=True)
         removed = touched.join(rows.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
         store.upsert_last_write_wins("market_data", rows, DAILY_KEYS, delete=removed)
