@@ -21,15 +21,17 @@ PRICE_LIMIT = 100_000_000.0
 MAX_TICKER_LENGTH = 10
 
 
-def union_bar_sources(feed: DataFrame, json_rows: DataFrame, csv_rows: DataFrame) -> DataFrame:
+def union_bar_sources(feed: DataFrame, json_rows: DataFrame, csv_rows: DataFrame,
+                      all_feed: DataFrame | None = None) -> DataFrame:
     """All feed rows, all JSON records, and CSV lines only as a fallback.
 
     A CSV line counts only when no feed row has the same batch and normalized
     ticker.  That rule is a left-anti join against the distinct
-    ``(batch_id, ticker)`` pairs of the feed: the pairs are aggregated
-    map-side first, and AQE broadcasts them when they turn out small.
+    ``(batch_id, ticker)`` pairs of the feed (``all_feed`` when ``feed`` is a
+    date-bounded part of it): the pairs are aggregated map-side first, and
+    AQE broadcasts them when they turn out small.
     """
-    feed_keys = feed.select("batch_id", "ticker").distinct()
+    feed_keys = (feed if all_feed is None else all_feed).select("batch_id", "ticker").distinct()
     csv_fallback = csv_rows.join(feed_keys, ["batch_id", "ticker"], "left_anti")
     return (
         feed.select(F.lit("feed").alias("source"), *CANDIDATE_COLUMNS[1:])

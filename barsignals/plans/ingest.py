@@ -72,21 +72,22 @@ def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
     """Feed rows, JSON records and CSV fallback lines as one candidate set.
 
     With bounds, only bars dated in [start, end) are returned; the CSV
-    fallback rule still looks at every feed row of the batch.
+    fallback rule still looks at every feed row of the batch (a two-column
+    scan of the whole feed).
     """
-    feed_all = normalize_feed(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before))
-    union = cand.union_bar_sources(feed_all, json_payload_rows(spark, data_dir, fetched_before),
-                                   csv_payload_rows(spark, data_dir, fetched_before))
-    if start is None and end is None:
-        return union
-    feed_part = feed_rows(spark, data_dir, start, end, fetched_before)
-    others = union.where(F.col("source") != "feed")
+    all_feed = normalize_feed(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before))
+    feed = feed_rows(spark, data_dir, start, end, fetched_before)
+    json_rows = json_payload_rows(spark, data_dir, fetched_before)
+    csv_rows = csv_payload_rows(spark, data_dir, fetched_before)
     if start is not None:
-        others = others.where(F.col("date") >= F.lit(str(start)).cast("date"))
+        lo = F.lit(str(start)).cast("date")
+        json_rows = json_rows.where(F.col("date") >= lo)
+        csv_rows = csv_rows.where(F.col("date") >= lo)
     if end is not None:
-        others = others.where(F.col("date") < F.lit(str(end)).cast("date"))
-    return (feed_part.select(F.lit("feed").alias("source"), *cand.CANDIDATE_COLUMNS[1:])
-            .unionByName(others))
+        hi = F.lit(str(end)).cast("date")
+        json_rows = json_rows.where(F.col("date") < hi)
+        csv_rows = csv_rows.where(F.col("date") < hi)
+    return cand.union_bar_sources(feed, json_rows, csv_rows, all_feed=all_feed)
 
 
 def validated_bars(spark: SparkSession, data_dir: str, start=None, end=None,
