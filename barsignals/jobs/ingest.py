@@ -71,8 +71,10 @@ def run_full_ingest(store: Store, data_dir: str, start=ingest.DEFAULT_START,
     spark = store.spark
     started = time.monotonic()
     now = now or dt.datetime.now().replace(microsecond=0)
-    validated = ingest.validated_bars(spark, data_dir, start, as_of, keep_raw=True)
-    accepted = validated.where("accepted")
+    # Every rejected candidate is quarantined, whatever its date (a missing
+    # date is itself a rejection); D keeps accepted bars dated in [start, as_of).
+    validated = ingest.validated_bars(spark, data_dir, keep_raw=True)
+    accepted = ingest.accepted_bars(spark, data_dir, start, as_of)
     latest = ingest.latest_accepted(accepted)
     rows = latest.select(*ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
     return _ingest(store, validated, rows, as_of, now, started)

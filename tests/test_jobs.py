@@ -168,7 +168,7 @@ def test_full_ingest_writes_d_quarantine_and_log(spark, small_dir):
     assert table.sort_values(keys).reset_index(drop=True).equals(d.sort_values(keys).reset_index(drop=True))
     assert len(written) == len(d)
     quarantine = frame(store.read("quarantine"))
-    rejected = ingest.validated_bars(spark, small_dir, "2020-01-01", "2025-01-01").where("NOT accepted")
+    rejected = ingest.validated_bars(spark, small_dir).where("NOT accepted")
     assert len(quarantine) == rejected.count() and quarantine["reason"].notna().all()
     log = frame(store.read("pipeline_runs"))
     assert log["status"].tolist() == ["SUCCESS"] and log["records_processed"].tolist() == [len(d)]
