@@ -66,3 +66,20 @@ def test_weekly_rollup_stream_equals_batch_resample(spark, small_dir):
     keys = ["ticker", "week_start"]
     got = frame(got)
     assert got.sort_values(keys).reset_index(drop=True).equals(want.sort_values(keys).reset_index(drop=True))
+
+
+def test_replayed_micro_batch_changes_nothing(spark, small_dir):
+    from barsignals.plans.ingest import candidate_bars
+    from barsignals.streaming.ingest_stream import StreamingIngest
+    scratch = tempfile.mkdtemp(prefix="replay-")
+    store = Store(spark, os.path.join(scratch, "store"))
+    merge = StreamingIngest(store)
+    batch = candidate_bars(spark, small_dir).where(F.col("date") < F.lit("2021-01-01").cast("date"))
+    merge.process(batch, 0)
+    first = frame(store.read("market_data").drop("created_at"))
+    # Delivery is at-least-once: the same micro-batch may arrive again after a failure.
+    merge.process(batch, 0)
+    second = frame(store.read("market_data").drop("created_at"))
+    keys = ["ticker", "date"]
+    assert first.sort_values(keys).reset_index(drop=True).equals(second.sort_values(keys).reset_index(drop=True))
+    assert not second.duplicated(keys).any()
