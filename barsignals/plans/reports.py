@@ -270,7 +270,7 @@ __all__ = [
     "unknown_tickers", "bars_outside_listing", "market_breadth_weekly",
     "oversold_top_k_weekly", "volume_leaders_weekly", "signal_forward_returns",
     "signal_transitions", "rsi_quantiles_weekly", "daily_ticker_count_approx",
-    "sector_breadth_weekly", "signal_log_consistency",
+    "sector_breadth_weekly", "signal_log_consistency", "rsi_divergence_weekly",
 ]
 
 
@@ -317,6 +317,26 @@ def signal_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("logged_rsi") - F.col("rsi")).cast("double")).alias("mean_abs_rsi_diff"))
 
 
+def rsi_divergence_weekly(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
+    """Weeks where the close makes a new ``weeks``-week high but the RSI does not.
+
+    A bearish divergence screen: the close is above every close of the
+    previous ``weeks - 1`` weekly rows while the RSI is at or below the
+    highest RSI among them.  Only rows with that many previous rows count.
+    One window pass over data already partitioned by ticker.
+    """
+    rsi = weekly.weekly_rsi_signals(spark, data_dir)
+    prior = weekly.by_ticker().rowsBetween(-(weeks - 1), -1)
+    rows = rsi.select("ticker", "week_start", "close", "rsi", "signal",
+                      F.max("close").over(prior).alias("prior_high_close"),
+                      F.max("rsi").over(prior).alias("prior_high_rsi"),
+                      F.count(F.lit(1)).over(prior).alias("_n"))
+    return (rows.where((F.col("_n") == weeks - 1) & (F.col("close") > F.col("prior_high_close"))
+                       & (F.col("rsi") <= F.col("prior_high_rsi")))
+            .select("ticker", "week_start", "close", "prior_high_close", "rsi", "prior_high_rsi",
+                    "signal"))
+
+
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what the reports above return; the tests compare.
 
@@ -455,3 +475,10 @@ FROM (SELECT DISTINCT ticker, signal_date, signal,
       FROM signal_log GROUP BY ticker, signal_date, signal) l
 LEFT JOIN rsi_signals r ON r.ticker = l.ticker AND r.week_start = l.signal_date
 GROUP BY l.signal""")
+RSI_DIVERGENCE_WEEKLY_SQL = statement("rsi", """
+SELECT ticker, week_start, close, prior_high_close, rsi, prior_high_rsi, signal FROM (
+  SELECT *, max(close) OVER w AS prior_high_close, max(rsi) OVER w AS prior_high_rsi,
+         count(*) OVER w AS n
+  FROM rsi_signals
+  WINDOW w AS (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
+WHERE n = 12 AND close > prior_high_close AND rsi <= prior_high_rsi""")

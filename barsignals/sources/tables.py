@@ -35,7 +35,12 @@ def ensure_parallel(df: DataFrame, *keys: str) -> DataFrame:
     split).  A scan that already has enough partitions, as any large landing
     zone does, is returned untouched.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (a remote client) leave planning to Spark.
+        return df
+    if partitions >= cores:
         return df
     return df.repartition(cores, *keys)

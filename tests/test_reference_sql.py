@@ -53,6 +53,7 @@ CASES = [
     (reports.signal_transitions, reports.SIGNAL_TRANSITIONS_SQL),
     (reports.sector_breadth_weekly, reports.SECTOR_BREADTH_WEEKLY_SQL),
     (reports.signal_log_consistency, reports.SIGNAL_LOG_CONSISTENCY_SQL),
+    (reports.rsi_divergence_weekly, reports.RSI_DIVERGENCE_WEEKLY_SQL),
     (signal_log.latest_signals, signal_log.LATEST_SIGNALS_SQL),
     (runs.dedupe_signal_log, signal_log.DEDUPE_SIGNAL_LOG_SQL),
     (prediction_log.recent_predictions, prediction_log.RECENT_PREDICTIONS_SQL),
