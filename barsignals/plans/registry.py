@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from barsignals.session import store_root
 from barsignals.sources.tables import read_table
 
 DEFAULT_MODEL = "signal_forest"
@@ -40,19 +36,6 @@ def resolve_model(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL)
     return rank_versions(read_table(spark, data_dir, "model_registry"), name).orderBy("rank")
 
 
-def next_model_version(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
-    """The registry row a newly fitted model of ``name`` gets.
-
-    The run id is new and the path lies under the store's model folder.
-    """
-    run_id = uuid.uuid4().hex
-    path = os.path.join(store_root(spark), "models", name, run_id)
-    nxt = next_version(read_table(spark, data_dir, "model_registry"), name)
-    return nxt.select(F.lit(name).alias("name"), "version",
-                      F.lit(None).cast("string").alias("stage"),
-                      F.lit(run_id).alias("run_id"), F.lit(path).alias("path"))
-
-
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what resolve_model returns; the tests compare.
 

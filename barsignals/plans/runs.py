@@ -22,6 +22,7 @@ from barsignals.operators import features as feat
 from barsignals.operators import weekly as wk
 from barsignals.plans import ingest, signal_log, weekly
 from barsignals.plans.features import training_matrix
+from barsignals.plans.model import fitted
 from barsignals.plans.reference_sql import statement
 from barsignals.plans.registry import DEFAULT_MODEL
 from barsignals.session import fresh_store_path
@@ -162,6 +163,19 @@ def streaming_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                                     table_path(data_dir, "vendor_payloads"))
 
 
+def next_model_version(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
+    """Fit the forest and register it as the next numeric version of ``name``.
+
+    The model is saved at a new path in a fresh store and its registry row
+    appended; the row is returned.
+    """
+    store = _store(spark, "register")
+    model, _ = fitted(spark, data_dir)
+    row = training_job_mod.register_model(store, model, name,
+                                          read_table(spark, data_dir, "model_registry"))
+    return row.select("name", "version", "stage", "run_id", "path")
+
+
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what the deterministic job queries above return; the
 # tests compare.
