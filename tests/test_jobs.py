@@ -205,3 +205,12 @@ def test_prediction_job_scores_every_ticker_with_json_payloads(spark, small_dir)
     assert (out["model_name"] == "signal_forest").all()
     assert (out["model_version"] == "12").all()
     assert (out["created_at"] == T1).all()
+
+
+def test_next_model_version_saves_a_loadable_model(spark, small_dir):
+    from pyspark.ml import PipelineModel
+    row = runs.next_model_version(spark, small_dir).first()
+    # The landed registry's highest numeric version of this name is 11.
+    assert row["name"] == "signal_forest" and row["version"] == 12 and row["stage"] is None
+    assert row["run_id"] and row["path"].endswith(row["run_id"])
+    assert PipelineModel.load(row["path"]).stages[-1].getNumTrees == 100
