@@ -11,6 +11,7 @@ from barsignals.functions import BUY, SELL, normalize_ticker, week_ending_sunday
 from barsignals.operators import weekly as wk
 from barsignals.plans import reference_sql
 from barsignals.plans.ingest import DAILY_COLUMNS, DEFAULT_AS_OF, DEFAULT_START, clean_daily_bars
+from barsignals.session import checkpoint_dir
 
 
 def by_ticker() -> Window:
@@ -58,7 +59,10 @@ def lookback_daily(daily: DataFrame, as_of, lookback_days: int = 180) -> DataFra
     """Daily rows in ``[as_of - lookback_days, as_of]``, or all rows when no
     ticker has a row in that window (a whole-table fallback)."""
     end = F.lit(str(as_of)).cast("date")
-    window = daily.where((F.col("date") >= F.date_sub(end, lookback_days)) & (F.col("date") <= end))
+    checkpoint_dir(daily.sparkSession)
+    # Materialised once: the emptiness test and the roll-up both read it.
+    window = daily.where((F.col("date") >= F.date_sub(end, lookback_days))
+                         & (F.col("date") <= end)).checkpoint(eager=True)
     return daily if window.isEmpty() else window
 
 
