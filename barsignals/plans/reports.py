@@ -317,22 +317,29 @@ def signal_log_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("logged_rsi") - F.col("rsi")).cast("double")).alias("mean_abs_rsi_diff"))
 
 
-def rsi_divergence_weekly(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
-    """Weeks where the close makes a new ``weeks``-week high but the RSI does not.
-
-    A bearish divergence screen: the close is above every close of the
-    previous ``weeks - 1`` weekly rows while the RSI is at or below the
-    highest RSI among them.  Only rows with that many previous rows count.
-    One window pass over data already partitioned by ticker.
+def rsi_divergence_weekly(spark: SparkSession, data_dir: str, weeks: int = 13,
+                          bullish: bool = False) -> DataFrame:
+    """Weeks where the close makes a new ``weeks``-week extreme but the RSI does not.
+
+    Bearish (default): the close is above every close of the previous
+    ``weeks - 1`` weekly rows while the RSI is at or below the highest RSI
+    among them.  Bullish: the close is below every previous close while the
+    RSI is at or above the lowest previous RSI (the extreme columns then hold
+    the prior lows).  Only rows with that many previous rows count.  One
+    window pass over data already partitioned by ticker.
     """
     rsi = weekly.weekly_rsi_signals(spark, data_dir)
     prior = weekly.by_ticker().rowsBetween(-(weeks - 1), -1)
+    extreme = F.min if bullish else F.max
     rows = rsi.select("ticker", "week_start", "close", "rsi", "signal",
-                      F.max("close").over(prior).alias("prior_high_close"),
-                      F.max("rsi").over(prior).alias("prior_high_rsi"),
+                      extreme("close").over(prior).alias("prior_high_close"),
+                      extreme("rsi").over(prior).alias("prior_high_rsi"),
                       F.count(F.lit(1)).over(prior).alias("_n"))
-    return (rows.where((F.col("_n") == weeks - 1) & (F.col("close") > F.col("prior_high_close"))
-                       & (F.col("rsi") <= F.col("prior_high_rsi")))
+    if bullish:
+        hit = (F.col("close") < F.col("prior_high_close")) & (F.col("rsi") >= F.col("prior_high_rsi"))
+    else:
+        hit = (F.col("close") > F.col("prior_high_close")) & (F.col("rsi") <= F.col("prior_high_rsi"))
+    return (rows.where((F.col("_n") == weeks - 1) & hit)
             .select("ticker", "week_start", "close", "prior_high_close", "rsi", "prior_high_rsi",
                     "signal"))
 

@@ -79,3 +79,15 @@ def test_feature_skew_against_brute_force(spark, small_dir):
             assert math.isclose(got.loc[name, "mean_abs_diff"], diff.mean(), rel_tol=1e-9, abs_tol=1e-12)
             share = (diff > 0.01 * rec[both].abs()).mean()
             assert math.isclose(got.loc[name, "share_off"], share, rel_tol=1e-9)
+
+
+def test_bullish_divergence_against_brute_force(spark, small_dir):
+    got = frame(reports.rsi_divergence_weekly(spark, small_dir, weeks=5, bullish=True))
+    rsi = frame(weekly.weekly_rsi_signals(spark, small_dir)).sort_values(["ticker", "week_start"])
+    want = []
+    for _, g in rsi.groupby("ticker"):
+        closes, rsis, weeks_ = g["close"].tolist(), g["rsi"].tolist(), g["week_start"].tolist()
+        for i in range(4, len(g)):
+            if closes[i] < min(closes[i - 4:i]) and rsis[i] >= min(rsis[i - 4:i]):
+                want.append((g["ticker"].iloc[0], weeks_[i]))
+    assert sorted(zip(got["ticker"], got["week_start"])) == sorted(want)
