@@ -50,3 +50,8 @@ def text_or_empty(column: str = "text"):
 def blocks_for(spark: SparkSession) -> int:
     """How many blocks an exchange deals rows to: the session's shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_if_small(df: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """``df`` marked for broadcasting if it has few rows of fixed width; else Spark shuffles it."""
+    return F.broadcast(df) if df.count() <= most_rows else df

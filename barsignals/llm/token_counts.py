@@ -23,8 +23,8 @@ from barsignals.llm.common import text_or_empty
 
 # How a byte-level BPE vocabulary of this kind splits a text before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A blank between two plain letters always starts a pre-token, whatever surrounds it.
-CERTAIN_CUT = re.compile(r"(?<=[A-Za-z])(?= [A-Za-z])")
+# A blank between a visible sign and a plain letter always starts a pre-token, whatever surrounds it.
+CERTAIN_CUT = re.compile(r"(?<=[!-~\xa1-\u024f])(?= [A-Za-z])")
 SEGMENT_CHARS = 400
 
 EDITS = "array<struct<start:int,end:int,text:string>>"
