@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from barsignals.llm.arrays import whole_keys
 from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.components import component_labels, local_labels
 from barsignals.llm.words import distinct_per_text, mix, run_hashes, word_hashes
@@ -133,27 +134,9 @@ def _list_links(percent: int):
         return pd.DataFrame({"a": found[linked], "b": found[label[linked]]})
 
     def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = []
-        for frame in frames:
-            if not len(frame):
-                continue
-            # The last list of a batch may go on in the next one.
-            last = frame["key"].iloc[-1]
-            if held and held[0]["key"].iloc[-1] == last:
-                held.append(frame)
-                continue
-            held.append(frame)
-            frame = pd.concat(held)
-            ready = frame["key"].to_numpy() != last
-            if ready.any():
-                yield columns(frame[ready])
-            held = [frame[~ready]]
-        if held:
-            yield columns(pd.concat(held))
-
-    def columns(frame: pd.DataFrame) -> pd.DataFrame:
-        bits = np.frombuffer(b"".join(frame["bitmap"]), np.uint64).reshape(len(frame), -1)
-        return link(frame["key"].to_numpy(), frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy(), bits)
+        for frame in whole_keys(frames, "key"):
+            bits = np.frombuffer(b"".join(frame["bitmap"]), np.uint64).reshape(len(frame), -1)
+            yield link(frame["key"].to_numpy(), frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy(), bits)
 
     return scan
 

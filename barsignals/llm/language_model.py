@@ -19,11 +19,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.llm.arrays import pack, unpack
 from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.words import BASE, mix, word_hashes
 
@@ -37,18 +38,6 @@ CELLS = 40 * STEP
 BLOCK = "block long, n_tokens long, docs binary, sizes binary, held_out binary, words binary, vocabulary binary"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """An array as compressed byte planes, which keeps small numbers small."""
-    planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1)
-    return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
-
-
 def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
     """Texts as blocks of word numbers, each text closed by one end token."""
     rows = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"),
@@ -58,7 +47,7 @@ def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             # About seven bytes a word.
-            length = np.cumsum(np.diff(np.append(0, pa.compute.binary_length(batch.column(1)).to_numpy().cumsum())))
+            length = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
             cuts = np.flatnonzero(np.diff(length // (7 * BLOCK_TOKENS))) + 1
             for a, b in zip([0, *cuts], [*cuts, batch.num_rows]):
                 if b == a:

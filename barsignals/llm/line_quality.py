@@ -200,10 +200,11 @@ def score_documents(documents: DataFrame, model: LineModel) -> DataFrame:
     """``documents`` with ``quality_score``, the probability of good text.
 
     Only the text is read.  Null texts count as empty; empty ones are scored as
-    half good.  Every row is kept, repeated rows included.
+    half good.  Every row is kept, repeated rows included; a column that already
+    has the name quality_score is replaced.
     """
-    rows = documents.withColumn("quality_score", F.lit(None).cast("double"))
-    at = documents.columns.index("text")
+    rows = documents.drop("quality_score").withColumn("quality_score", F.lit(None).cast("double"))
+    at = rows.columns.index("text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
