@@ -61,7 +61,8 @@ def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
                     "block": [number], "n_tokens": [len(tokens)],
                     "docs": [pack(part.column(0).fill_null(-1).to_numpy())], "sizes": [pack(sizes.astype(np.int64))],
                     "held_out": [pack(part.column(2).to_numpy(zero_copy_only=False))],
-                    "words": [pack(numbers.astype(np.uint32))], "vocabulary": [pack(np.diff(vocabulary, prepend=0))]}),
+                    "words": [pack(numbers.astype(np.uint32))],
+                    "vocabulary": [pack(np.diff(vocabulary, prepend=np.uint64(0)))]}),
                     preserve_index=False)
                 number += 1
 
@@ -181,7 +182,7 @@ def fit_weights(joined: DataFrame, train_tokens: int, distinct: int, rounds: int
         credit *= (n / credit.sum(1))[:, None]
         total = np.column_stack([np.bincount(bucket, credit[:, i], BUCKETS) for i in range(3)])
         # A little of every share remains, so that no text is impossible.
-        total += [0.01, 0.1, 0.1]
+        total = total + [0.01, 0.1, 0.1]
         weights = total / total.sum(1, keepdims=True)
     return weights
 
