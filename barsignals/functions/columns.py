@@ -43,6 +43,15 @@ def timestamp_ntz(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
+def is_json(text: Column, opening: str) -> Column:
+    """Whether a text is one valid JSON value that starts with ``opening``.
+
+    Tested inside an object, so that trailing text and bare NaN are errors.
+    """
+    valid = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
+    return valid & F.btrim(text, F.lit(" \t\r\n")).startswith(opening)
+
+
 def calendar_date(c: Column | str) -> Column:
     """Calendar date of a zone-less timestamp; the time of day is ignored."""
     return F.to_date(_col(c))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +45,18 @@ def run_log_row(spark: SparkSession, run_date, status: str, records: int,
         "error_message string, execution_time_seconds int, created_at timestamp_ntz")
 
 
+@contextmanager
+def failures_logged(store: Store, run_date) -> Iterator[float]:
+    """Give the start time; any error appends a FAILED row with its text and goes on."""
+    started = time.monotonic()
+    try:
+        yield started
+    except Exception as error:
+        store.append("pipeline_runs", run_log_row(store.spark, run_date, "FAILED", 0, str(error)[:2000],
+                                                  int(time.monotonic() - started)))
+        raise
+
+
 def _ingest(store: Store, validated: DataFrame, batch_rows: DataFrame, run_date, now,
             started: float) -> DataFrame:
     """Quarantine, upsert and log; returns the rows written (checkpointed)."""
@@ -51,10 +65,7 @@ def _ingest(store: Store, validated: DataFrame, batch_rows: DataFrame, run_date,
     written = batch_rows.checkpoint(eager=True)
     n = written.count()
     if n == 0:
-        msg = f"no accepted bar for run {run_date}"
-        store.append("pipeline_runs", run_log_row(spark, run_date, "FAILED", 0, msg,
-                                                  int(time.monotonic() - started)))
-        raise IngestError(msg)
+        raise IngestError(f"no accepted bar for run {run_date}")
     store.upsert_last_write_wins("market_data", written, DAILY_KEYS)
     store.append("pipeline_runs", run_log_row(spark, run_date, "SUCCESS", n, None,
                                               int(time.monotonic() - started)))
@@ -69,15 +80,15 @@ def run_full_ingest(store: Store, data_dir: str, start=ingest.DEFAULT_START,
     set to the write time.
     """
     spark = store.spark
-    started = time.monotonic()
     now = now or dt.datetime.now().replace(microsecond=0)
     # Every rejected candidate is quarantined, whatever its date (a missing
     # date is itself a rejection); D keeps accepted bars dated in [start, as_of).
-    validated = ingest.validated_bars(spark, data_dir, keep_raw=True)
-    accepted = ingest.accepted_bars(spark, data_dir, start, as_of)
-    latest = ingest.latest_accepted(accepted)
-    rows = latest.select(*ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
-    return _ingest(store, validated, rows, as_of, now, started)
+    with failures_logged(store, as_of) as started:
+        validated = ingest.validated_bars(spark, data_dir, keep_raw=True)
+        accepted = ingest.accepted_bars(spark, data_dir, start, as_of)
+        latest = ingest.latest_accepted(accepted)
+        rows = latest.select(*ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
+        return _ingest(store, validated, rows, as_of, now, started)
 
 
 def daily_batches(spark: SparkSession, data_dir: str, run_date) -> DataFrame:
@@ -96,16 +107,16 @@ def run_daily_ingest(store: Store, data_dir: str, run_date="2024-06-04", now=Non
     accepted row logs a failure and raises :class:`IngestError`.
     """
     spark = store.spark
-    started = time.monotonic()
     run = dt.date.fromisoformat(str(run_date))
     now = now or dt.datetime.combine(run, dt.time(22, 0))
-    batches = daily_batches(spark, data_dir, run)
-    window_start = run - dt.timedelta(days=7)
-    validated = (ingest.validated_bars(spark, data_dir, window_start, run, keep_raw=True)
-                 .join(batches, "batch_id", "left_semi"))
-    rows = ingest.latest_accepted(validated.where("accepted")).select(
-        *ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
-    return _ingest(store, validated, rows, run, now, started)
+    with failures_logged(store, run) as started:
+        batches = daily_batches(spark, data_dir, run)
+        window_start = run - dt.timedelta(days=7)
+        validated = (ingest.validated_bars(spark, data_dir, window_start, run, keep_raw=True)
+                     .join(batches, "batch_id", "left_semi"))
+        rows = ingest.latest_accepted(validated.where("accepted")).select(
+            *ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
+        return _ingest(store, validated, rows, run, now, started)
 
 
 def replay_landed_runs(store: Store, data_dir: str) -> DataFrame:

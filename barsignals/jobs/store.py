@@ -6,6 +6,10 @@ merged rows (so the plan no longer reads the files it is about to replace)
 and rewrites just those partitions with dynamic partition overwrite.  That is
 a single-writer protocol: it is not atomic across partitions, and two jobs
 must not merge into the same table at once.  Log tables are append-only.
+
+Dynamic overwrite leaves a partition without new rows as it was.  A merge that
+deletes therefore writes one row of nulls to each year it deletes from; reads
+leave such rows out, and the next merge into that year drops them.
 """
 
 from __future__ import annotations
@@ -63,13 +67,19 @@ class Store:
         """The table, or an empty frame of its schema before the first write."""
         schema = self._schema(table)
         try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
+            reader = self.spark.read.schema(schema)
+            if TABLES[table][1] is None:
+                reader = reader.option("recursiveFileLookup", "true")
+            df = reader.parquet(self.path(table))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
                 raise
             df = self.spark.createDataFrame([], schema)
-        if TABLES[table][1] is not None and not keep_partition:
-            df = df.drop("year")
+        part = TABLES[table][1]
+        if part is not None:
+            df = df.where(F.col(part).isNotNull())
+            if not keep_partition:
+                df = df.drop("year")
         return df
 
     def read_touched(self, table: str, keys: DataFrame) -> DataFrame:
@@ -86,11 +96,19 @@ class Store:
         cols = [f.name for f in schema.fields] if schema is not None else df.columns
         df.select(*cols).write.mode("append").parquet(self.path(table))
 
+    def write_epoch(self, table: str, df: DataFrame, epoch_id: int) -> None:
+        """Rows of one streaming micro-batch; a replay of the batch replaces them."""
+        cols = [f.name for f in TABLES[table][0].fields]
+        df.select(*cols).write.mode("overwrite").parquet(f"{self.path(table)}/epoch-{epoch_id}")
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(self.path(table))
 
-    def _rewrite_partitions(self, table: str, merged: DataFrame) -> None:
+    def _rewrite_partitions(self, table: str, merged: DataFrame, delete: DataFrame | None = None) -> None:
         checkpoint_dir(self.spark)
+        if delete is not None:
+            emptied = delete.select(F.year(TABLES[table][1]).alias("year")).distinct()
+            merged = merged.unionByName(emptied, allowMissingColumns=True)
         cols = [f.name for f in self._schema(table).fields]
         frozen = merged.select(*cols).checkpoint(eager=True)
         (frozen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -124,19 +142,23 @@ class Store:
         kept = stored.join(batch_y.select(*keys), list(keys), "left_anti")
         if delete is not None:
             kept = kept.join(delete.select(*keys), list(keys), "left_anti")
-        self._rewrite_partitions(table, kept.unionByName(batch_y))
+        self._rewrite_partitions(table, kept.unionByName(batch_y), delete)
 
     def upsert_keep_created(self, table: str, batch: DataFrame, keys: Sequence[str], now,
-                            only_changed: bool = False, compare: Sequence[str] = ()) -> None:
+                            only_changed: bool = False, compare: Sequence[str] = (),
+                            delete: DataFrame | None = None) -> None:
         """Merge keeping ``created_at`` of stored keys and moving ``updated_at``.
 
         Keys in the batch take all batch values (a NULL overwrites a value)
         with ``updated_at = now``; new keys get ``created_at = now``.  With
         ``only_changed``, a batch row equal to the stored one in ``compare``
-        columns leaves the stored row and its timestamps as they were.
+        columns leaves the stored row and its timestamps as they were.  Keys in
+        ``delete`` are removed; the batch must not hold them.
         """
         now_c = timestamp_ntz(now)
-        stored, batch_y = self._touched(table, batch)
+        stored, batch_y = self._touched(table, batch, delete)
+        if delete is not None:
+            stored = stored.join(delete.select(*keys), list(keys), "left_anti")
         value_cols = [c for c in batch.columns if c not in keys and c not in ("created_at", "updated_at")]
         s = stored.select(*keys, *[F.col(c).alias(f"s_{c}") for c in value_cols + ["created_at", "updated_at", "year"]])
         b = batch_y.select(*keys, *[F.col(c).alias(f"b_{c}") for c in value_cols + ["year"]],
@@ -158,4 +180,4 @@ class Store:
         out.append(F.when(take_batch, F.coalesce(F.col("s_created_at"), now_c))
                    .otherwise(F.col("s_created_at")).alias("created_at"))
         out.append(F.when(take_batch, now_c).otherwise(F.col("s_updated_at")).alias("updated_at"))
-        self._rewrite_partitions(table, j.select(*out))
+        self._rewrite_partitions(table, j.select(*out), delete)

@@ -74,7 +74,8 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
     A ticker is touched when any of its (ticker, date) rows is new or
     differs from the previous input.  Only touched tickers are recomputed,
     over their whole history (a correction changes every later RSI), and only
-    rows whose values changed are rewritten, with ``updated_at = now``.
+    rows whose values changed are rewritten, with ``updated_at = now``.  Stored
+    weeks of those tickers that no longer have a bar are deleted.
     """
     cols = ["ticker", "date", "open", "high", "low", "close", "volume"]
     prev = previous_daily.select(*cols)
@@ -83,8 +84,10 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
         prev.exceptAll(cur).select("ticker")).distinct()
     touched = cur.join(changed, "ticker", "left_semi")
     rsi = wk.weekly_rsi(touched).checkpoint(eager=True)
+    emptied = (store.read("rsi_weekly").join(changed, "ticker", "left_semi").select(*WEEKLY_KEYS)
+               .join(rsi, WEEKLY_KEYS, "left_anti").checkpoint(eager=True))
     store.upsert_keep_created("rsi_weekly", rsi, WEEKLY_KEYS, now,
-                              only_changed=True, compare=VALUE_COLUMNS)
+                              only_changed=True, compare=VALUE_COLUMNS, delete=emptied)
     return store.read("rsi_weekly")
 
 

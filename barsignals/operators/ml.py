@@ -34,12 +34,14 @@ ROWS_PER_BUCKET = 1_000_000
 class ForestParams:
     """Forest hyper-parameters: 100 trees, depth 10, 5 rows per leaf, 2 of the
     5 features tried per split, seed 42.  256 bins let splits land close to
-    the RSI thresholds."""
+    the RSI thresholds.  Training rows are dealt to ``partitions`` tasks, a fixed
+    number, since the forest depends on it."""
     num_trees: int = 100
     max_depth: int = 10
     min_instances_per_node: int = 5
     feature_subset: str = "2"
     max_bins: int = 256
+    partitions: int = 32
     seed: int = SEED
 
 
@@ -86,13 +88,14 @@ def split_quotas(counts: DataFrame, test_share: float = TEST_SHARE) -> DataFrame
 def _class_ranks(rows: DataFrame, seed: int, buckets: int) -> DataFrame:
     """A seeded pseudo-random rank of each row within its class (1-based).
 
-    Rows are hashed into buckets; each (class, bucket) window ranks its rows
-    by hash, and the bucket's offset comes from a small count table, so no
-    window ever holds a whole class.  The order depends only on the seed and
-    the row keys, never on row order or partitioning.
+    A bucket is the leading bits of a row's hash; each (class, bucket) window
+    ranks its rows by hash, and the bucket's offset comes from a count table, so
+    no window ever holds a whole class.  Ranks are plain hash order whatever the
+    number of buckets (a power of two), so they depend only on the seed and the
+    row keys.
     """
     h = F.xxhash64(F.lit(seed), F.col("ticker"), F.col("week_start"))
-    keyed = rows.withColumn("_h", h).withColumn("_b", F.pmod(F.col("_h"), F.lit(buckets)))
+    keyed = rows.withColumn("_h", h).withColumn("_b", F.shiftright("_h", 64 - (buckets - 1).bit_length()))
     per_bucket = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_nb"))
     offsets = per_bucket.withColumn(
         "_off", F.coalesce(F.sum("_nb").over(
@@ -101,7 +104,7 @@ def _class_ranks(rows: DataFrame, seed: int, buckets: int) -> DataFrame:
     local = F.row_number().over(Window.partitionBy("label", "_b")
                                 .orderBy("_h", "ticker", "week_start"))
     return (keyed.withColumn("_local", local)
-            .join(F.broadcast(offsets.select("label", "_b", "_off")), ["label", "_b"])
+            .join(offsets.select("label", "_b", "_off"), ["label", "_b"])
             .withColumn("class_rank", F.col("_off") + F.col("_local"))
             .drop("_h", "_b", "_local", "_off"))
 
@@ -126,7 +129,7 @@ def stratified_split(matrix: DataFrame, seed: int = SEED, test_share: float = TE
     if singles:
         raise ValueError(f"class(es) {singles} have a single row; cannot stratify")
     n = sum(r["n_c"] for r in small)
-    buckets = max(16, math.ceil(n / ROWS_PER_BUCKET))
+    buckets = 1 << max(4, math.ceil(n / ROWS_PER_BUCKET).bit_length())
     ranked = _class_ranks(matrix, seed, buckets)
     q = F.broadcast(quotas.select("label", "t_c"))
     train_rank = F.col("class_rank") - F.col("t_c")
@@ -172,8 +175,7 @@ def fit_forest(train: DataFrame, params: ForestParams = ForestParams()) -> Pipel
     same seed and rows give the same forest whatever their incoming order.
     """
     rows = with_weights(_assembled(train))
-    parts = max(1, train.sparkSession.sparkContext.defaultParallelism)
-    rows = (rows.repartition(parts, "ticker").sortWithinPartitions("ticker", "week_start")
+    rows = (rows.repartition(params.partitions, "ticker").sortWithinPartitions("ticker", "week_start")
             .select("ticker", "week_start", "label", "weight", *FEATURE_COLUMNS))
     assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="feature_vector")
     forest = RandomForestClassifier(

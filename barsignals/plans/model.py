@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barsignals.operators import ml
@@ -16,7 +16,7 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows per signal with their share, most frequent first."""
     rows = signal_features(spark, data_dir)
     per = rows.groupBy("signal").agg(F.count(F.lit(1)).alias("rows"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("rows").over(Window.partitionBy())  # of one row per class
     return (per.select("signal", "rows", (F.col("rows") / total).cast("double").alias("share"))
             .orderBy(F.col("rows").desc(), F.col("signal").asc()))
 

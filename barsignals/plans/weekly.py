@@ -81,11 +81,10 @@ def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Week-over-week closing return next to RSI and signal."""
     rsi = weekly_rsi_signals(spark, data_dir)
     prev = F.lag("close").over(by_ticker())
+    close, before = F.col("close").cast("double"), F.col("prev_close").cast("double")
     return (rsi.select("ticker", "week_start", "close", "rsi", "signal", prev.alias("prev_close"))
             .withColumn("week_return_pct",
-                        F.when(F.col("prev_close") != 0,
-                               ((F.col("close") - F.col("prev_close")) / F.col("prev_close")
-                                * 100).cast("double"))))
+                        F.when(before != 0, (close - before) / before * 100)))
 
 
 def latest_week_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
@@ -138,7 +137,7 @@ RSI_GAIN_LOSS_AVERAGES_SQL = reference_sql.statement(
 WEEKLY_PERFORMANCE_SQL = reference_sql.statement("rsi", """
 SELECT ticker, week_start, close, rsi, signal, prev_close,
        CASE WHEN prev_close <> 0
-            THEN CAST(close - prev_close AS DOUBLE) / CAST(prev_close AS DOUBLE) * 100 END
+            THEN (CAST(close AS DOUBLE) - CAST(prev_close AS DOUBLE)) / CAST(prev_close AS DOUBLE) * 100 END
          AS week_return_pct
 FROM (SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY week_start) AS prev_close
       FROM rsi_signals)""")

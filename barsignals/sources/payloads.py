@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions import normalize_ticker
+from barsignals.functions import is_json, normalize_ticker
 
 # The header line of a well-formed CSV fallback response.
 CSV_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
@@ -72,7 +72,7 @@ def parse_json_payloads(payloads: DataFrame) -> DataFrame:
     which ``from_json`` would otherwise wrap) yields no rows.
     """
     docs = (payloads.where(F.col("format") == "json")
-            .where(F.ltrim("body").startswith("["))
+            .where(is_json(F.col("body"), "["))
             .select("payload_id", "batch_id", "fetched_at",
                     F.from_json("body", JSON_RECORDS_SCHEMA).alias("records")))
     rows = docs.select("payload_id", "batch_id", "fetched_at",

@@ -22,25 +22,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """
     schema = schemas.LANDED[name]
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
-
-
-def ensure_parallel(df: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    Parquet splits by row group, so a small table landed as a single row
-    group scans in one task and every row-level step after it (ticker
-    normalisation, validation, decimal rounding, map-side aggregation) runs
-    serially.  Such a scan is hash-partitioned on ``keys`` (columns that
-    spread rows evenly; hashing needs no local sort, unlike a round-robin
-    split).  A scan that already has enough partitions, as any large landing
-    zone does, is returned untouched.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (a remote client) leave planning to Spark.
-        return df
-    if partitions >= cores:
-        return df
-    return df.repartition(cores, *keys)

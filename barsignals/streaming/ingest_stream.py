@@ -89,8 +89,6 @@ class StreamingIngest:
         store = self.store
         now = dt.datetime.now().replace(microsecond=0)
         checked = cand.validate_bars(candidates, keep_raw=True).checkpoint(eager=True)
-        store.append("quarantine", quarantine_rows(checked, now))
-
         accepted = checked.where(F.col("accepted") & (F.col("date") >= self.start)
                                  & (F.col("date") < self.end))
         csv_keys = DAILY_KEYS + ["batch_id"]
@@ -105,7 +103,7 @@ class StreamingIngest:
                      .select("batch_id", "ticker").distinct())
         fresh_pairs = new_pairs.join(store.read("stream_feed_keys"), ["batch_id", "ticker"],
                                      "left_anti").checkpoint(eager=True)
-        store.append("stream_feed_keys", fresh_pairs)
+        known_pairs = store.read("stream_feed_keys").unionByName(fresh_pairs)
 
         # Rebuild every key this batch delivered, plus keys of CSV rows that a
         # newly seen feed pair has just made ineligible.
@@ -116,7 +114,7 @@ class StreamingIngest:
         touched = (accepted.select(*DAILY_KEYS).unionByName(retracted).distinct()
                    .checkpoint(eager=True))
         eligible_csv = (csv_all.join(touched, DAILY_KEYS, "left_semi")
-                        .join(store.read("stream_feed_keys"), ["batch_id", "ticker"], "left_anti"))
+                        .join(known_pairs, ["batch_id", "ticker"], "left_anti"))
         primary = store.read_touched("stream_primary", touched).join(touched, DAILY_KEYS, "left_semi")
         best = latest_per_key(primary.unionByName(eligible_csv), DAILY_KEYS, LATEST_ORDER,
                               STATE_COLUMNS[2:])
@@ -124,8 +122,18 @@ class StreamingIngest:
         rows = rows.checkpoint(eager=True)
         removed = touched.join(rows.select(*DAILY_KEYS), DAILY_KEYS, "left_anti")
         store.upsert_last_write_wins("market_data", rows, DAILY_KEYS, delete=removed)
+        self.after_merge(touched)
+        # A CSV row that a feed row has replaced is no reject, as in the batch ingest.
+        dropped = known_pairs.withColumn("source", F.lit("csv"))
+        rejects = checked.join(dropped, ["source", "batch_id", "ticker"], "left_anti")
+        store.write_epoch("quarantine", quarantine_rows(rejects, now), epoch_id)
+        # Pairs come last: until then a replay finds the same ones new and repeats all the work above.
+        store.append("stream_feed_keys", fresh_pairs)
         return touched
 
+    def after_merge(self, touched: DataFrame) -> None:
+        """Bring tables that derive from market_data up to date for the keys rebuilt."""
+
 
 def run_ingest_stream(store: Store, feed_path: str, payloads_path: str,
                       checkpoint_location: str | None = None, max_files: int | None = None,

@@ -27,8 +27,7 @@ WEEK_KEYS = ["ticker", "week_start"]
 class StreamingWeeklyRollup(StreamingIngest):
     """Streaming ingest that also maintains ``weekly_bars``."""
 
-    def process(self, candidates: DataFrame, epoch_id: int) -> DataFrame:
-        touched = super().process(candidates, epoch_id)
+    def after_merge(self, touched: DataFrame) -> None:
         weeks = touched.select("ticker", week_ending_sunday("date").alias("week_start")).distinct()
         # A week can straddle New Year, so both its Monday and its Sunday
         # name the year partitions to read.
@@ -40,7 +39,6 @@ class StreamingWeeklyRollup(StreamingIngest):
         rebuilt = resample_weekly(daily).checkpoint(eager=True)
         emptied = weeks.join(rebuilt.select(*WEEK_KEYS), WEEK_KEYS, "left_anti")
         self.store.upsert_last_write_wins("weekly_bars", rebuilt, WEEK_KEYS, delete=emptied)
-        return touched
 
 
 def run_weekly_rollup_stream(store: Store, feed_path: str, payloads_path: str,

@@ -76,13 +76,20 @@ def test_later_weeks_never_change_earlier_features(spark):
         assert np.allclose(merged[f"{c}_cut"], merged[f"{c}_full"])
 
 
-def test_weekly_returns_golden(spark, tmp_path):
+def test_weekly_returns_golden(spark, monkeypatch):
     rsi = wk.weekly_rsi(golden_daily(spark))
-    from pyspark.sql import functions as F
-    prev = F.lag("close").over(weekly.by_ticker())
-    perf = frame(rsi.select("week_start", "close", prev.alias("prev")).withColumn(
-        "ret", ((F.col("close") - F.col("prev")) / F.col("prev") * 100).cast("double")))
-    _close(perf.sort_values("week_start")["ret"].tolist(), RETURN_PCT)
+    monkeypatch.setattr(weekly, "weekly_rsi_signals", lambda *_: rsi)
+    perf = frame(weekly.weekly_performance(spark, "unused"))
+    _close(perf.sort_values("week_start")["week_return_pct"].tolist(), RETURN_PCT)
+
+
+def test_small_returns_on_large_prices_keep_their_digits(spark, monkeypatch):
+    rows = spark.sql("""SELECT 'A' AS ticker, date'2024-01-07' + 7 * id AS week_start, CAST(50D AS decimal(5,2)) AS rsi,
+                        'NEUTRAL' AS signal, CAST(if(id = 0, 3000000.01, 3000000.02) AS decimal(10,2)) AS close
+                        FROM (SELECT CAST(id AS int) AS id FROM range(2))""")
+    monkeypatch.setattr(weekly, "weekly_rsi_signals", lambda *_: rows)
+    got = [r.week_return_pct for r in weekly.weekly_performance(spark, "unused").orderBy("week_start").collect()]
+    assert got == [None, (3000000.02 - 3000000.01) / 3000000.01 * 100]
 
 
 def test_latest_features_keep_full_history_windows(spark):

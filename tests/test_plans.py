@@ -46,14 +46,3 @@ def test_no_row_at_a_time_python(spark, small_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(reports.oversold_top_k_weekly(spark, small_dir))
     assert "WindowGroupLimit" in plan
-
-
-def test_scan_spreading_only_applies_to_few_partitions(spark):
-    from barsignals.sources.tables import ensure_parallel
-    cores = spark.sparkContext.defaultParallelism
-    many = spark.range(0, 1000, numPartitions=cores + 2)
-    assert ensure_parallel(many, "id") is many
-    few = spark.range(0, 1000, numPartitions=1)
-    spread = ensure_parallel(few, "id")
-    assert spread.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread.collect()) == list(range(1000))
