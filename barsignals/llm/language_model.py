@@ -28,7 +28,7 @@ from barsignals.llm.arrays import pack, unpack
 from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.words import BASE, mix, word_hashes
 
-BLOCK_TOKENS = 1_000_000
+BLOCK_TOKENS = 500_000
 KEYS_PER_RANGE = 4_000_000
 END = np.uint64(0x5EED)
 BUCKETS = 24

@@ -32,7 +32,7 @@ from barsignals.llm.arrays import pack, unpack, whole_keys
 from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.words import BASE, INVERSE, mix, powers, text_bytes
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 4_000_000
 RUNS_PER_RANGE = 3_000_000
 PIECE = 16  # strings that travel as one piece
 # Every difference modulo 7 is that of two members.
