@@ -344,6 +344,12 @@ def rsi_divergence_weekly(spark: SparkSession, data_dir: str, weeks: int = 13,
                     "signal"))
 
 
+def bullish_divergence_weekly(spark: SparkSession, data_dir: str, weeks: int = 13) -> DataFrame:
+    """Weeks where the close makes a new ``weeks``-week low but the RSI does not."""
+    return (rsi_divergence_weekly(spark, data_dir, weeks, bullish=True)
+            .withColumnsRenamed({"prior_high_close": "prior_low_close", "prior_high_rsi": "prior_low_rsi"}))
+
+
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what the reports above return; the tests compare.
 
