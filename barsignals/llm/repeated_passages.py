@@ -33,7 +33,7 @@ from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.words import BASE, INVERSE, mix, powers, text_bytes
 
 BLOCK_BYTES = 4_000_000
-RUNS_PER_RANGE = 3_000_000
+RUNS_PER_RANGE = 500_000
 PIECE = 16  # strings that travel as one piece
 # Every difference modulo 7 is that of two members.
 PERIOD, COVER = 7, (0, 1, 3)
@@ -227,22 +227,29 @@ def repeated_in_bucket(data: np.ndarray, starts: np.ndarray, length: int) -> np.
 
 def repeated_strings(pieces: DataFrame, length: int) -> DataFrame:
     """``(block, starts)`` of undecided strings that occurred before, bucket after bucket."""
+    def strings(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Block, start and place in the joined texts of every string of some pieces, in their order."""
+        size = frame["text"].str.len().to_numpy(np.int64)
+        n = size - length + 1
+        piece = np.repeat(np.arange(len(frame)), n)
+        inner = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
+        return (frame["block"].to_numpy()[piece], frame["start"].to_numpy()[piece] + inner,
+                (np.cumsum(size) - size)[piece] + inner)
+
     def resolve(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_keys(frames, "bucket"):
-            bucket = frame["bucket"].to_numpy()
-            same = bucket[1:] == bucket[:-1]
-            frame = frame[np.append(same, False) | np.append(False, same)]
-            if not len(frame):
-                continue
-            size = frame["text"].str.len().to_numpy()
-            offset, n = np.cumsum(size) - size, size - length + 1
-            piece = np.repeat(np.arange(len(frame)), n)
-            inner = np.arange(len(piece)) - np.repeat(np.cumsum(n) - n, n)
-            block, start = frame["block"].to_numpy()[piece], frame["start"].to_numpy()[piece] + inner
-            order = np.lexsort((start, block, frame["doc_id"].to_numpy()[piece]))
-            data = np.frombuffer(b"".join(frame["text"]), np.uint8)
-            again = order[repeated_in_bucket(data, (offset[piece] + inner)[order], length)]
-            found = pd.DataFrame({"block": block[again], "start": start[again]}).groupby("block")["start"]
+            frame = frame[frame["bucket"].duplicated(keep=False)].sort_values(["doc_id", "block", "start"])
+            # A piece that repeats an earlier one goes as a whole; only different ones need sorting.
+            copy = frame.duplicated(["bucket", "text"])
+            differ = frame[~copy]
+            differ = differ[differ["bucket"].duplicated(keep=False)]
+            block, start, _ = strings(frame[copy])
+            found = [pd.DataFrame({"block": block, "start": start})]
+            if len(differ):
+                block, start, offset = strings(differ)
+                again = repeated_in_bucket(np.frombuffer(b"".join(differ["text"]), np.uint8), offset, length)
+                found.append(pd.DataFrame({"block": block[again], "start": start[again]}))
+            found = pd.concat(found).groupby("block")["start"]
             yield pd.DataFrame([(b, pack(np.sort(s.to_numpy()))) for b, s in found], columns=["block", "starts"])
 
     return (pieces.repartition("bucket").sortWithinPartitions("bucket")
