@@ -29,7 +29,7 @@ from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.words import BASE, mix, word_hashes
 
 BLOCK_TOKENS = 500_000
-KEYS_PER_RANGE = 4_000_000
+KEYS_PER_RANGE = 1_500_000
 END = np.uint64(0x5EED)
 BUCKETS = 24
 STEP = 4  # cells of the held-out histogram per factor of two
