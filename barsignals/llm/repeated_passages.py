@@ -76,7 +76,7 @@ class Runs:
     def __init__(self, row, length: int):
         self.docs, self.ends, self.data = unpack(row.docs, np.int64), unpack(row.ends, np.int64), unpack(row.data, np.uint8)
         n, short = len(self.data), length // 5
-        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[self.data] * powers(BASE, n)[:n], dtype=np.uint64))
+        self.sums = np.append(np.uint64(0), np.cumsum(VALUES[self.data] * powers(BASE, n), dtype=np.uint64))
         self.inverse = powers(INVERSE, n + 1)
         starts = np.concatenate([np.arange(a, b - length + 1) for a, b in zip(self.ends[:-1], self.ends[1:])
                                  if b - a >= length] or [np.empty(0, np.int64)])
@@ -96,7 +96,8 @@ class Runs:
         anchor = (low[starts] & np.uint64((1 << 28) - 1)).astype(np.int64)
         opens = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)))
         first, last, anchor = starts[opens], starts[np.append(opens[1:], len(starts)) - 1], anchor[opens]
-        hashes = self.hash(anchor, anchor + short)
+        # Anchors are the smallest hashes; mixed once more they spread evenly over key ranges.
+        hashes = mix(self.hash(anchor, anchor + short))
         order = np.argsort(hashes, kind="stable")
         self.first, self.last, self.anchor, self.anchor_hash = first[order], last[order], anchor[order], hashes[order]
 
@@ -276,11 +277,11 @@ def remove_repeats(documents: DataFrame, length: int = 100) -> DataFrame:
             for row in frame.itertuples(index=False):
                 r, kind = Runs(row, length), _kinds(row)
                 n = len(r.data)
+                more = [unpack(one, np.int64) for one in (row.starts if row.starts is not None else [])]
                 # Strings that go open at their start and close after their end.
-                change = np.bincount(r.first[kind == 1], minlength=n + 1) - np.bincount(r.last[kind == 1] + length, minlength=n + 1)
-                for one in row.starts if row.starts is not None else []:
-                    at = unpack(one, np.int64)
-                    change += np.bincount(at, minlength=n + 1) - np.bincount(at + length, minlength=n + 1)
+                opened = np.concatenate([r.first[kind == 1], *more])
+                closed = np.concatenate([r.last[kind == 1], *more]) + length
+                change = np.bincount(opened, minlength=n + 1) - np.bincount(closed, minlength=n + 1)
                 gone = np.cumsum(change)[:n] > 0
                 opens = gone & ~np.append(False, gone[:-1])
                 opens[r.ends[:-1][r.ends[:-1] < n]] = gone[r.ends[:-1][r.ends[:-1] < n]]

@@ -27,11 +27,16 @@ def _byte_values() -> np.ndarray:
 BYTE_VALUES = _byte_values()
 
 
+_POWERS: dict[np.uint64, np.ndarray] = {}
+
+
 def powers(base: np.uint64, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n-1, modulo 2**64."""
-    found = np.ones(max(n, 1), np.uint64)
-    found[1:] = base
-    return np.multiply.accumulate(found)
+    """``base`` to the powers 0 to n-1, modulo 2**64; kept for the next call."""
+    if len(_POWERS.get(base, ())) < n:
+        found = np.full(n, base, np.uint64)
+        found[:1] = 1
+        _POWERS[base] = np.multiply.accumulate(found)
+    return _POWERS[base][:n] if n else np.empty(0, np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
