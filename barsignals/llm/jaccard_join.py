@@ -7,31 +7,33 @@ of the few elements of which a match must share one, rare elements first.  The
 boundary is where a subset enumeration costs more than scanning lists.
 
 Members of a list are compared by parity bitmaps, which bound how far two sets
-differ, and the remaining groups by their exact sets, block against block.  Only
-spanning links leave a task, never all pairs of a group.
+differ.  Short bitmaps say little about long texts, so the clusters found are
+split by bitmaps as long as the sets, and what remains is compared by exact sets.
+Sets meet only others of like size, block against block, and only spanning links
+leave a task, never all pairs of a group.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from barsignals.llm.arrays import whole_keys
 from barsignals.llm.common import materialise, read_table, text_or_empty
 from barsignals.llm.components import component_labels, local_labels
-from barsignals.llm.words import distinct_per_text, mix, run_hashes, word_hashes
+from barsignals.llm.words import bounded_slices, mix, run_sets
 
-ROWS_AT_ONCE = 500
 BITMAP_WORDS = 8
 SAMPLE_TEXTS = 4000
 COMMON_SHARE = 0.001
-BLOCK_TEXTS = 2000
+BLOCK_SHINGLES = 1_000_000
+TEXT_WEIGHT = 500
 
 
 def most_missing(size: np.ndarray, percent: int) -> np.ndarray:
@@ -58,7 +60,7 @@ def _common_runs(texts: DataFrame, words: int) -> tuple[np.ndarray, float]:
               .select(F.substring("text", 1, 20_000).alias("text")).limit(SAMPLE_TEXTS).toArrow())
     if not sample.num_rows:
         return np.empty(0, np.uint64), 1.0
-    runs = distinct_per_text(run_hashes(word_hashes(sample["text"].combine_chunks()), words))
+    runs = run_sets(sample["text"].combine_chunks(), words)
     found, counts = np.unique(runs.hashes, return_counts=True)
     met = float((counts.astype(float) ** 2).sum() / max(counts.sum(), 1)) / share
     return found[counts >= max(3, COMMON_SHARE * sample.num_rows)], met
@@ -72,15 +74,30 @@ def _bitmaps(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits(odd.reshape(-1, bits), axis=1)
 
 
+def _outlines(hashes: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+    """Per set, a parity bitmap with as many bits as elements or more, a power of two."""
+    sizes = np.diff(bounds)
+    bits = 1 << np.ceil(np.log2(np.maximum(sizes, 64 * BITMAP_WORDS))).astype(np.int64)
+    starts = np.append(0, np.cumsum(bits))
+    cell = np.repeat(starts[:-1], sizes) + (hashes % np.repeat(bits, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(cell, minlength=starts[-1]) & 1).astype(np.uint8)).tobytes()
+    return [packed[a // 8:b // 8] for a, b in zip(starts[:-1], starts[1:])]
+
+
+def _folded(outline: bytes, length: int) -> np.ndarray:
+    """The parity bitmap of fewer bits that a longer one implies."""
+    return np.bitwise_xor.reduce(np.frombuffer(outline, np.uint64).reshape(-1, length // 8), axis=0)
+
+
 def text_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray, light: int) -> DataFrame:
-    """``(doc_id, n_shingles, set_hash, bitmap, keys)``: what the join needs of each text."""
+    """``(doc_id, n_shingles, set_hash, bitmap, outline, keys)``: what the join needs of each text."""
     shared = texts.sparkSession.sparkContext.broadcast(common)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                part = batch.slice(at, ROWS_AT_ONCE)
-                sets = distinct_per_text(run_hashes(word_hashes(part.column(1)), words))
+            for at, rows in bounded_slices(batch.column(1)):
+                part = batch.slice(at, rows)
+                sets = run_sets(part.column(1), words)
                 sizes = np.diff(sets.bounds)
                 spread = mix(sets.hashes)
                 sums = np.append(np.uint64(0), np.cumsum(spread, dtype=np.uint64))
@@ -101,10 +118,12 @@ def text_sets(texts: DataFrame, words: int, percent: int, common: np.ndarray, li
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(whole.view(np.int64)),
                      pa.array([b.tobytes() for b in _bitmaps(spread, sets.bounds)], pa.binary()),
+                     pa.array(_outlines(spread, sets.bounds), pa.binary()),
                      pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys[by_text].view(np.int64)))],
-                    names=["doc_id", "n_shingles", "set_hash", "bitmap", "keys"])
+                    names=["doc_id", "n_shingles", "set_hash", "bitmap", "outline", "keys"])
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_hash long, bitmap binary, keys array<long>")
+    return texts.mapInArrow(
+        describe, "doc_id long, n_shingles long, set_hash long, bitmap binary, outline binary, keys array<long>")
 
 
 def _may_match(size_a, size_b, bits_a, bits_b, percent: int) -> np.ndarray:
@@ -141,12 +160,34 @@ def _list_links(percent: int):
     return scan
 
 
+def _outline_links(percent: int):
+    """Spanning links among the sets of one block pair whose outlines leave room for a match."""
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values(["n_shingles", "doc_id"]).drop_duplicates("doc_id")
+        doc, size = frame["doc_id"].to_numpy(), frame["n_shingles"].to_numpy()
+        length = min(map(len, frame["outline"]))
+        bits = np.stack([_folded(outline, length) for outline in frame["outline"]])
+        label = np.arange(len(doc))
+        first = np.searchsorted(100 * size, percent * size)
+        for i, at in enumerate(first):
+            near = at + np.flatnonzero(_may_match(size[at:i], size[i], bits[at:i], bits[i], percent))
+            met = np.unique(label[near])
+            if len(met):
+                label[i] = met[0]
+            if len(met) > 1:
+                label[np.isin(label, met)] = met[0]
+        linked = label != np.arange(len(doc))
+        return pd.DataFrame({"a": doc[linked], "b": doc[label[linked]]})
+
+    return compare
+
+
 def _exact_links(words: int, percent: int):
     """Spanning links among the texts of one block pair whose exact sets match."""
     def verify(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("doc_id")
         doc = frame["doc_id"].to_numpy()
-        sets = distinct_per_text(run_hashes(word_hashes(pa.array(frame["text"], pa.large_string())), words))
+        sets = run_sets(pa.array(frame["text"], pa.large_string()), words)
         bounds, size = sets.bounds, np.diff(sets.bounds)
         bits = _bitmaps(mix(sets.hashes), bounds).view(np.uint64)
         label = np.arange(len(doc))
@@ -169,6 +210,27 @@ def _exact_links(words: int, percent: int):
     return verify
 
 
+def _meetings(clusters: DataFrame, folded: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, label, level, x, y)``: the block pairs in which the sets of a cluster meet.
+
+    Sizes of one level differ by less than a match allows, so a match lies in a
+    set's own level or the next.  A block has a bounded number of runs and texts.
+    """
+    step = 1.001 * math.log(100 / min(percent, 99))
+    placed = (clusters.join(folded.select(F.col("doc_id").alias("node"), "n_shingles"), "node")
+              .withColumn("own", F.floor(F.log("n_shingles") / step))
+              .withColumn("level", F.explode(F.array("own", F.col("own") + 1))))
+    blocks = (placed.groupBy("label", "level")
+              .agg(F.ceil(F.sum(F.col("n_shingles") + TEXT_WEIGHT) / BLOCK_SHINGLES).alias("blocks"),
+                   F.max("own").alias("largest"), F.count("*").alias("n"))
+              .where("largest = level and n > 1").select("label", "level", "blocks"))
+    return (placed.join(blocks, ["label", "level"])
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+            .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+            .select(F.col("node").alias("doc_id"), "label", "level", F.least("block", "other").alias("x"),
+                    F.greatest("block", "other").alias("y")))
+
+
 def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` per row.
 
@@ -187,22 +249,17 @@ def near_duplicate_groups(documents: DataFrame, words: int = 5, percent: int = 8
     sets = materialise(text_sets(texts, words, percent, common, light))
     # Equal sets fold into their smallest id.
     folded = sets.where("n_shingles > 0").groupBy("n_shingles", "set_hash").agg(
-        F.min(F.struct("doc_id", "bitmap", "keys")).alias("kept"))
+        F.min(F.struct("doc_id", "bitmap", "outline", "keys")).alias("kept"))
     folded = materialise(folded.select("n_shingles", "set_hash", "kept.*"))
     keys = folded.select(F.explode("keys").alias("key"), "doc_id")
     shared_keys = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     entries = (keys.join(shared_keys, "key").join(folded.select("doc_id", "n_shingles", "bitmap"), "doc_id")
                .repartition("key").sortWithinPartitions("key", "n_shingles", "doc_id"))
     clusters = component_labels(entries.mapInPandas(_list_links(percent), "a long, b long"))
-    # Large clusters are compared block against block.
-    placed = (clusters.withColumn("block", F.floor((F.row_number().over(W.partitionBy("label").orderBy("node")) - 1)
-                                                   / BLOCK_TEXTS)))
-    blocks = placed.groupBy("label").agg((F.max("block") + 1).alias("blocks"))
-    pairs = (placed.join(blocks, "label")
-             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-             .select(F.col("node").alias("doc_id"), "label", F.least("block", "other").alias("x"),
-                     F.greatest("block", "other").alias("y")))
-    links = (texts.join(pairs, "doc_id").groupBy("label", "x", "y")
+    outlines = folded.select("doc_id", "n_shingles", "outline").join(_meetings(clusters, folded, percent), "doc_id")
+    clusters = component_labels(outlines.groupBy("label", "level", "x", "y")
+                                .applyInPandas(_outline_links(percent), "a long, b long"))
+    links = (texts.join(_meetings(clusters, folded, percent), "doc_id").groupBy("label", "level", "x", "y")
              .applyInPandas(_exact_links(words, percent), "a long, b long"))
     groups = component_labels(links).select(F.col("node").alias("kept_id"), "label")
     kept = (folded.select("n_shingles", "set_hash", F.col("doc_id").alias("kept_id")).join(groups, "kept_id", "left")

@@ -8,6 +8,7 @@ equal 64-bit hashes in every task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
+BYTES_AT_ONCE = 1 << 20
 
 
 def _byte_values() -> np.ndarray:
@@ -54,6 +56,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
+def bounded_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """(start, length) of consecutive texts with about a megabyte each, or one longer text."""
+    _, ends = text_bytes(texts)
+    at = 0
+    while at < len(texts):
+        stop = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_AT_ONCE, "right")) - 1)
+        yield at, stop - at
+        at = stop
+
+
 @dataclass
 class Words:
     """Hashes of all words, and the first word of each text (one more entry for the end)."""
@@ -101,3 +113,10 @@ def distinct_per_text(runs: Words) -> Words:
     text, hashes = text[order], runs.hashes[order]
     keep = np.append(True, (text[1:] != text[:-1]) | (hashes[1:] != hashes[:-1]))[:len(text)]
     return Words(hashes[keep], np.append(0, np.cumsum(np.bincount(text[keep], minlength=len(runs.bounds) - 1))))
+
+
+def run_sets(texts: pa.Array, length: int) -> Words:
+    """Each text's distinct run hashes; only about a megabyte of text is taken apart at once."""
+    parts = [distinct_per_text(run_hashes(word_hashes(texts.slice(*part)), length)) for part in bounded_slices(texts)]
+    return Words(np.concatenate([np.empty(0, np.uint64), *(part.hashes for part in parts)]),
+                 np.append(0, np.cumsum(np.concatenate([np.empty(0, np.int64), *(np.diff(part.bounds) for part in parts)]))))
