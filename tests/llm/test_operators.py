@@ -92,6 +92,20 @@ def test_groups_equal_brute_force(documents, texts, words, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+def test_long_near_copies_meet_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4000)
+    rng = random.Random(12)
+    rows = []
+    for group in range(3):
+        words = prose(rng, 1500).split()
+        for copy in range(6):
+            # Each copy changes a few words and is a little longer than the one before.
+            words = [*words[:copy * 40], "changed" + str(copy), *words[copy * 40:]]
+            rows.append((group * 6 + copy, " ".join(words)))
+    got = jaccard_join.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i // 6 * 6 for i, _ in rows}
+
+
 def test_benchmark_items_are_found_inside_long_texts(spark, documents, texts):
     rng = random.Random(9)
     items = [(0, " ".join(texts[3][1].split()[:12])), (1, prose(rng, 20)), (2, None), (3, "too short")]
