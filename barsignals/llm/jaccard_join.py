@@ -34,6 +34,7 @@ SAMPLE_TEXTS = 4000
 COMMON_SHARE = 0.001
 BLOCK_SHINGLES = 1_000_000
 TEXT_WEIGHT = 500
+NEIGHBOURS = 8
 
 
 def most_missing(size: np.ndarray, percent: int) -> np.ndarray:
@@ -133,22 +134,48 @@ def _may_match(size_a, size_b, bits_a, bits_b, percent: int) -> np.ndarray:
 
 
 def _list_links(percent: int):
-    """Spanning links among the members of each inverted list that may match."""
-    def link(key: np.ndarray, doc: np.ndarray, size: np.ndarray, bits: np.ndarray) -> pd.DataFrame:
+    """Spanning links among the members of each inverted list that may match.
+
+    Members are first compared with their next few neighbours by size, which joins
+    most of a group of near copies.  In a longer list, only members outside its
+    largest group then meet all others, so a group never costs all of its pairs.
+    """
+    def neighbours(key: np.ndarray, size: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         froms, tos = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         left = np.arange(len(key))
-        shift = 0
-        while len(left):
-            shift += 1
+        for shift in range(1, NEIGHBOURS + 1):
             left = left[left + shift < len(key)]
             # Sizes ascend within a list, so the first partner that is too large ends the search.
             left = left[(key[left] == key[left + shift]) & (100 * size[left] >= percent * size[left + shift])]
             fits = left[_may_match(size[left], size[left + shift], bits[left], bits[left + shift], percent)]
             froms.append(fits)
             tos.append(fits + shift)
-        a, b = np.concatenate(froms), np.concatenate(tos)
+        return np.concatenate(froms), np.concatenate(tos)
+
+    def strangers(label: np.ndarray, size: np.ndarray, bits: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Links of one list that join its groups; ``label`` is brought up to date."""
+        groups, members = np.unique(label, return_counts=True)
+        for i in np.flatnonzero(label != groups[members.argmax()]):
+            low = np.searchsorted(100 * size, percent * size[i])
+            high = np.searchsorted(percent * size, 100 * size[i], "right")
+            near = low + np.flatnonzero(label[low:high] != label[i])
+            near = near[_may_match(size[near], size[i], bits[near], bits[i], percent)]
+            met, at = np.unique(label[near], return_index=True)
+            if len(met):
+                yield from ((i, j) for j in near[at])
+                label[np.isin(label, met)] = label[i]
+
+    def link(key: np.ndarray, doc: np.ndarray, size: np.ndarray, bits: np.ndarray) -> pd.DataFrame:
         found, at = np.unique(doc, return_inverse=True)
+        a, b = neighbours(key, size, bits)
         label = local_labels(at[a], at[b], len(found))
+        bounds = np.append(np.flatnonzero(np.append(True, key[1:] != key[:-1])), len(key))
+        more = [(first + i, first + j)
+                for first, last in zip(bounds[:-1], bounds[1:]) if last - first > NEIGHBOURS + 1
+                for i, j in strangers(label[at[first:last]], size[first:last], bits[first:last])]
+        if more:
+            c, d = np.array(more).T
+            label = local_labels(np.append(at[a], at[c]), np.append(at[b], at[d]), len(found))
         linked = label != np.arange(len(found))
         return pd.DataFrame({"a": found[linked], "b": found[label[linked]]})
 
