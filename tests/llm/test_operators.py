@@ -13,12 +13,14 @@ import re
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barsignals.llm import (bpe, decontamination, jaccard_join, language_model, line_quality, personal_data,
                             repeated_passages, reply_trees, token_counts, top_k_search)
+from barsignals.llm.components import local_labels
 
 SYLLABLES = "an be co du er fi go ha in jo ka lu mi no or pa qu re so tu".split()
 
@@ -92,6 +94,26 @@ def test_groups_equal_brute_force(documents, texts, words, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_list_links_join_what_all_pairs_would(seed):
+    rng = np.random.default_rng(seed)
+    n, lists = 40, 3
+    size = rng.integers(20, 200, n)
+    # A few groups of like bitmaps, each member with some bits turned.
+    groups = 1 + seed % 4
+    bits = rng.integers(0, 1 << 63, (groups, 8), dtype=np.uint64)[rng.integers(0, groups, n)]
+    for row in bits:
+        for bit in rng.integers(0, 512, rng.integers(0, 40)):
+            row[bit // 64] ^= np.uint64(1) << np.uint64(bit % 64)
+    key, doc = np.repeat(np.arange(lists), n), np.tile(np.lexsort((np.arange(n), size)), lists)
+    frame = pd.DataFrame({"key": key, "doc_id": doc, "n_shingles": size[doc], "bitmap": [bits[d].tobytes() for d in doc]})
+    found = pd.concat(jaccard_join._list_links(80)(iter([frame])))
+    a, b = np.triu_indices(n, 1)
+    fits = ((100 * np.minimum(size[a], size[b]) >= 80 * np.maximum(size[a], size[b]))
+            & jaccard_join._may_match(size[a], size[b], bits[a], bits[b], 80))
+    assert (local_labels(found["a"].to_numpy(), found["b"].to_numpy(), n) == local_labels(a[fits], b[fits], n)).all()
+
+
 def test_long_near_copies_meet_across_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4000)
     rng = random.Random(12)
