@@ -11,6 +11,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pandas as pd
@@ -60,10 +61,27 @@ def test_search_equals_brute_force(spark):
     for q in range(0, 132, 10):
         best = sorted((-int(whole[q] @ v), i) for i, v in whole.items() if i != q)[:5]
         want |= {(q, r, i, -s) for r, (s, i) in enumerate(best, 1)}
-    assert {tuple(r) for r in got.collect()} == want
+    assert {tuple(r)[:4] for r in got.collect()} == want
     assert top_k_search.exact_top_k(spark.createDataFrame([], "vec_id long, embedding array<double>"), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("some_plain", [True, False])
+def test_search_scores_large_vectors_and_leaves_out_partly_missing_ones(spark, some_plain):
+    rng = np.random.default_rng(2)
+    sizes = [1e5, 1e5, 3e9, 1e20, 1.7e308, *[0.3] * 5 * some_plain]
+    vectors = [[float(x) for x in rng.uniform(-1, 1, 4) * sizes[i % len(sizes)]] for i in range(80)]
+    vectors += vectors[:7] + [[16384.0, 0.0, 0.0, 0.0], [16384.01, 0.0, 0.0, 0.0], [1e6, 2.0]]
+    rows = list(enumerate(vectors))
+    odd = [(900, [float("nan"), 1e4, 1e4, 1e4]), (910, [float("inf"), 1.0, 1.0, 1.0]), (920, [None, 1e4, 1e4, 1e4])]
+    got = top_k_search.exact_top_k(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>"), F.col("vec_id") % 10 < 6)
+    whole = {i: [math.floor(Fraction(x) * 256) for x in v] for i, v in rows}
+    want = set()
+    for q in (q for q in whole if q % 10 < 6):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:5]
+        want |= {(q, r, i, -s if abs(s) < 2 ** 63 else None, str(-s)) for r, (s, i) in enumerate(best, 1)}
+    assert {tuple(r) for r in got.collect()} == want
+
+
 def test_language_model_counts_and_beats_single_words(documents, texts):
     rows = language_model.score_texts(documents, F.col("doc_id") % 4 == 1).collect()
     train = Counter(w for i, t in texts if i % 4 != 1 for w in [*words_of(t), None])
