@@ -6,7 +6,8 @@ per anchor then grows the match to its boundaries and validates it, so the work
 follows the number of anchors and never restarts over the whole text.
 
 Kinds: email, ip, card (Luhn-valid), phone, login (a URL that carries a user
-name and password) and secret (a long identifier that follows a cue word).
+name and password) and secret (an identifier that follows a cue word: a token or
+key, an IBAN, an account number or a passport number).
 Spans count code points, end exclusive.
 """
 
@@ -37,6 +38,19 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:\"'<>]+:[^\s/@\"'<>]+@[A-Za-z0-9.-]+")
 IDENTIFIER = re.compile(r"""["']?[ \t]{0,3}[:=#]?[ \t]{0,3}["']?([A-Za-z0-9+/_-]{12,})""")
+# What may stand between a cue and its number, as in "account no.: 1" or "passport number is 1".
+BEFORE_NUMBER = re.compile(r"""(?:[ \t_-]{0,3}(?:number|num|nr|no)\b\.?)?(?:[ \t]{1,3}is\b)?["']?[ \t]{0,3}[:=#]?[ \t]{0,3}["']?""", re.I)
+IBAN = re.compile(r"[A-Za-z]{2}[0-9]{2}(?:[ \u00a0-]?[A-Za-z0-9]){11,30}")
+IBAN_LENGTHS = {entry[:2]: int(entry[2:]) for entry in (
+    "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 "
+    "ES24 FI18 FK18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 "
+    "LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 "
+    "QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24 SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20").split()}
+# 6 to 17 digits, also in groups, but no date and no amount with decimals.
+ACCOUNT = re.compile(r"(?!(?:19|20)[0-9]{2}-[0-9]{2}-[0-9]{2}(?![0-9-]))[0-9](?:[ -]?[0-9]){5,16}(?![A-Za-z0-9]|[.,][0-9])")
+# Up to two letters and a number, two numbers, or 7 to 9 mixed characters with at least two digits.
+PASSPORT = re.compile(r"(?:[A-Z]{1,2} ?[0-9]{6,8}[A-Z]?|[0-9]{2} ?[0-9]{2} ?[0-9]{6}|[0-9]{2} [0-9]{7}"
+                      r"|(?=[A-Za-z]*[0-9][A-Za-z]*[0-9])[A-Za-z0-9]{7,9})(?![A-Za-z0-9])")
 MAIL_CHARACTERS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
@@ -53,6 +67,37 @@ def _is_address(text: str) -> bool:
     return all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in text.split("."))
 
 
+def _iban_end(text: str, at: int) -> int:
+    """Where the IBAN that starts at ``at`` ends, or ``at`` if there is none."""
+    match = IBAN.match(text, at)
+    if match:
+        ends = [i for i in range(at + 1, match.end() + 1) if text[i - 1] not in " \u00a0-"]
+        letters = "".join(text[i - 1] for i in ends).upper()
+        known = IBAN_LENGTHS.get(letters[:2])
+        for n in [known] if known else range(len(ends), 14, -1):
+            whole = n <= len(ends) and not re.match("[A-Za-z0-9]", text[ends[n - 1]:ends[n - 1] + 1])
+            if whole and int("".join(str(int(c, 36)) for c in letters[4:n] + letters[:4])) % 97 == 1:
+                return ends[n - 1]
+    return at
+
+
+def _identifier(text: str, at: int, cue: str) -> tuple[int, int] | None:
+    """The identifier after a cue that ends at ``at``: the longest that the cue's own form or the general one gives."""
+    found = []
+    general = IDENTIFIER.match(text, at)
+    if general and any("0" <= c <= "9" for c in general[1]):
+        found.append(general.span(1))
+    if cue in ("iban", "account", "passport"):
+        start = BEFORE_NUMBER.match(text, at).end()
+        end = _iban_end(text, start) if cue != "passport" else start
+        own = {"account": ACCOUNT, "passport": PASSPORT}.get(cue)
+        match = own.match(text, start) if own and end == start else None
+        end = match.end() if match else end
+        if end > start:
+            found.append((start, end))
+    return max(found, key=lambda span: span[1] - span[0], default=None)
+
+
 class AnchorFinder:
     """Finds personal data in one text at a time."""
 
@@ -62,7 +107,7 @@ class AnchorFinder:
             self.anchors.add_word(sign, sign if not sign.isdigit() else "0")
         for cue in CUES:
             for form in {cue, cue.upper(), cue.capitalize()}:
-                self.anchors.add_word(form, "cue")
+                self.anchors.add_word(form, cue)
         self.anchors.make_automaton()
 
     def spans(self, text: str) -> list[Span]:
@@ -94,9 +139,9 @@ class AnchorFinder:
                 if match:
                     found.append(("login", at + 1, match.end()))
             else:
-                match = IDENTIFIER.match(text, at + 1)
-                if match and any("0" <= c <= "9" for c in match[1]):
-                    found.append(("secret", match.start(1), match.end(1)))
+                span = _identifier(text, at + 1, anchor)
+                if span:
+                    found.append(("secret", *span))
         return sorted(set(found), key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
     @staticmethod

@@ -238,6 +238,30 @@ def test_personal_data_equals_plain_patterns(spark):
     assert got == {1: "mail [EMAIL] now", 2: ""}
 
 
+# All identifiers here are made up for the test or are published examples.
+@pytest.mark.parametrize("text, secret", [
+    ("IBAN: DE89 3704 0044 0532 0130 00 BIC X", "DE89 3704 0044 0532 0130 00"),
+    ("iban GB82WEST12345698765432.", "GB82WEST12345698765432"),
+    ("IBAN is GB82 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698 7654 32"),
+    ("IBAN: DE88 3704 0044 0532 0130 00", None),
+    ("account number: 12345678901234", "12345678901234"),
+    ("Account no. 1234-5678, opened", "1234-5678"),
+    ("account: DE89 3704 0044 0532 0130 00", "DE89 3704 0044 0532 0130 00"),
+    ('"account_number": "00123456"', "00123456"),
+    ("account 2024-01-15 and account 1234567.89", None),
+    ("account of 12 people", None),
+    ("Passport: C01X00T47", "C01X00T47"),
+    ("passport no. AB 1234567", "AB 1234567"),
+    ("passport number is 123456789.", "123456789"),
+    ("passport controls and passport holders", None),
+    ("token: abcdef123456", "abcdef123456"),
+    ("token: 12345678", None),
+])
+def test_each_cue_finds_its_own_identifiers(text, secret):
+    spans = [text[start:end] for kind, start, end in personal_data.AnchorFinder().spans(text) if kind == "secret"]
+    assert spans == ([secret] if secret else [])
+
+
 def test_ids_equal_those_of_the_tokenizers_library(documents, texts):
     whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole.no_padding()
