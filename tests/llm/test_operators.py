@@ -19,6 +19,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from barsignals.llm import (bpe, decontamination, jaccard_join, language_model, line_quality, personal_data,
                             repeated_passages, reply_trees, token_counts, top_k_search)
 from barsignals.llm.components import local_labels
@@ -274,6 +275,19 @@ def test_ids_equal_those_of_the_tokenizers_library(documents, texts):
         assert r.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_cleaning_tells_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
+    rng = random.Random(21)
+    a, b, c, d, item = (prose(rng, 40) for _ in range(5))
+    schema = "doc_id long, text string"
+    rows = [(1, a), (1, a), (2, a), (None, a), (None, b), (None, b), (3, c), (3, d)]
+    kept = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, schema), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(1, a), (None, b), (3, c), (3, d)])
+    spark.createDataFrame([(0, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(None, a + " " + item), (None, b), (3, c), (3, item)]
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, spark.createDataFrame(rows, schema), str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([(None, b), (3, c)])
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
