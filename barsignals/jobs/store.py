@@ -29,6 +29,7 @@ from barsignals.session import checkpoint_dir
 TABLES = {
     "market_data": (schemas.MARKET_DATA, "date"),
     "rsi_weekly": (schemas.RSI_WEEKLY, "week_start"),
+    "rsi_state": (schemas.RSI_STATE, "week_start"),
     "quarantine": (schemas.QUARANTINE, None),
     "trading_signals": (schemas.TRADING_SIGNALS, None),
     "model_predictions": (schemas.MODEL_PREDICTIONS, None),

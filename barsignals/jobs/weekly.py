@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from barsignals.functions import BUY, SELL, timestamp_ntz
 from barsignals.jobs.store import Store
 from barsignals.operators import weekly as wk
+from barsignals.operators.latest import latest_per_key
 
 WEEKLY_KEYS = ["ticker", "week_start"]
 # Confidence stamped on rule-based signals, which carry no model version.
@@ -46,7 +47,8 @@ def signals_for_run(rsi: DataFrame, run_date, now,
 
 
 def run_weekly(store: Store, daily: DataFrame, as_of="2024-12-29", now=None,
-               signal_log: DataFrame | None = None) -> DataFrame:
+               signal_log: DataFrame | None = None,
+               settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
     """Recompute weekly bars, RSI and signals from daily bars up to ``as_of``.
 
     Upserts ``rsi_weekly`` (stored keys keep ``created_at``; ``updated_at``
@@ -57,7 +59,7 @@ def run_weekly(store: Store, daily: DataFrame, as_of="2024-12-29", now=None,
     now = now or dt.datetime.combine(dt.date.fromisoformat(str(as_of)), dt.time(20, 0))
     cut = dt.date.fromisoformat(str(as_of))
     daily = daily.where(F.col("date") <= F.lit(cut.isoformat()).cast("date"))
-    rsi = wk.weekly_rsi(daily).checkpoint(eager=True)
+    rsi = wk.weekly_rsi(daily, settings).checkpoint(eager=True)
     if rsi.isEmpty():
         raise EmptyInputError(f"no daily bars up to {as_of}")
     store.upsert_keep_created("rsi_weekly", rsi, WEEKLY_KEYS, now)
@@ -68,7 +70,8 @@ def run_weekly(store: Store, daily: DataFrame, as_of="2024-12-29", now=None,
     return store.read("rsi_weekly")
 
 
-def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, now) -> DataFrame:
+def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, now,
+                   settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
     """Bring ``rsi_weekly`` up to date after new or corrected daily bars.
 
     A ticker is touched when any of its (ticker, date) rows is new or
@@ -83,7 +86,7 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
     changed = cur.exceptAll(prev).select("ticker").unionByName(
         prev.exceptAll(cur).select("ticker")).distinct()
     touched = cur.join(changed, "ticker", "left_semi")
-    rsi = wk.weekly_rsi(touched).checkpoint(eager=True)
+    rsi = wk.weekly_rsi(touched, settings).checkpoint(eager=True)
     emptied = (store.read("rsi_weekly").join(changed, "ticker", "left_semi").select(*WEEKLY_KEYS)
                .join(rsi, WEEKLY_KEYS, "left_anti").checkpoint(eager=True))
     store.upsert_keep_created("rsi_weekly", rsi, WEEKLY_KEYS, now,
@@ -101,3 +104,34 @@ def upsert_weekly(store: Store, batch: DataFrame, now) -> DataFrame:
     store.upsert_keep_created("rsi_weekly", batch.select(*WEEKLY_KEYS, *VALUE_COLUMNS),
                               WEEKLY_KEYS, now)
     return store.read("rsi_weekly")
+
+
+def refresh_rsi_state(store: Store, closes: DataFrame, tickers: DataFrame | None = None,
+                      period: int = wk.RSI_PERIOD) -> DataFrame:
+    """Bring the stored RSI averages up to date with the weekly closes given.
+
+    ``closes`` has every current week (``ticker, week_start, close``) of all
+    tickers, or of those in ``tickers`` only; others stay as they are.  A
+    ticker is recomputed from its first week whose close is new, gone or
+    different, resuming from the stored averages of the week before.  Returns
+    the table with ``refreshed``, true for the weeks that this call computed.
+    """
+    stored = store.read("rsi_state")
+    if tickers is not None:
+        stored = stored.join(tickers, "ticker", "left_semi")
+    closes = closes.select(*WEEKLY_KEYS, "close").checkpoint(eager=True)
+    now = closes.withColumnRenamed("close", "_now").withColumn("_there", F.lit(True))
+    before = stored.select(*WEEKLY_KEYS, "close").withColumn("_stored", F.lit(True))
+    same = F.col("_there") & F.col("_stored") & F.col("close").eqNullSafe(F.col("_now"))
+    first = (before.join(now, WEEKLY_KEYS, "full_outer").where(~F.coalesce(same, F.lit(False)))
+             .groupBy("ticker").agg(F.min("week_start").alias("first_change")).checkpoint(eager=True))
+    is_later = F.col("week_start") >= F.col("first_change")
+    seeds = latest_per_key(stored.join(first, "ticker").where(~is_later), ["ticker"], ["week_start"],
+                           ["week_start", "close", "avg_gain", "avg_loss"])
+    later = closes.join(first, "ticker").where(is_later)
+    renewed = wk.resumed_averages(later, seeds, period).checkpoint(eager=True)
+    gone = (stored.join(first, "ticker").where(is_later).select(*WEEKLY_KEYS)
+            .join(closes, WEEKLY_KEYS, "left_anti").checkpoint(eager=True))
+    store.upsert_last_write_wins("rsi_state", renewed, WEEKLY_KEYS, delete=gone)
+    return (store.read("rsi_state").join(first, "ticker", "left")
+            .withColumn("refreshed", F.coalesce(is_later, F.lit(False))).drop("first_change"))

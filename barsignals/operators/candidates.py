@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,22 @@ def union_bar_sources(feed: DataFrame, json_rows: DataFrame, csv_rows: DataFrame
     )
 
 
+def union_with_withdrawals(feed: DataFrame, json_rows: DataFrame, csv_rows: DataFrame,
+                           all_feed: DataFrame) -> DataFrame:
+    """All candidates that ever counted, with ``withdrawn_at``: the moment one stopped counting.
+
+    Only CSV lines have one, as the first feed row of their batch and ticker
+    replaces them; a line that landed no earlier than that row never counted.
+    """
+    replaced = all_feed.groupBy("batch_id", "ticker").agg(F.min("fetched_at").alias("withdrawn_at"))
+    lines = (csv_rows.join(replaced, ["batch_id", "ticker"], "left")
+             .where(F.col("withdrawn_at").isNull() | (F.col("withdrawn_at") > F.col("fetched_at"))))
+    columns = [c for c in CANDIDATE_COLUMNS if c not in ("source", "adj_close")]
+    return (feed.select(F.lit("feed").alias("source"), *columns)
+            .unionByName(json_rows.select(F.lit("json").alias("source"), *columns))
+            .unionByName(lines.select(F.lit("csv").alias("source"), *columns, "withdrawn_at"), allowMissingColumns=True))
+
+
 def rejection_reason(ticker="ticker", date="date") -> F.Column:
     """The first failed check, or NULL for an accepted row."""
     t = F.col(ticker)
@@ -66,12 +83,13 @@ def rejection_reason(ticker="ticker", date="date") -> F.Column:
             .when(too_large, F.lit("out_of_range")))
 
 
-def validate_bars(candidates: DataFrame, keep_raw: bool = False) -> DataFrame:
+def validate_bars(candidates: DataFrame, keep_raw: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """Coerce candidates to stored types and name the first failed check.
 
     Accepted rows carry prices rounded half away from zero to cents and
     volume truncated toward zero; rejected rows carry NULLs there (with
     ``keep_raw`` the landed doubles stay in ``raw_*`` columns for quarantine).
+    Columns named in ``also`` are passed on.
     """
     v = candidates.withColumn("reason", rejection_reason())
     ok = F.col("reason").isNull()
@@ -79,7 +97,7 @@ def validate_bars(candidates: DataFrame, keep_raw: bool = False) -> DataFrame:
     typed.append(F.when(ok, truncate_volume("volume")).alias("volume"))
     raw = [F.col(c).alias(f"raw_{c}") for c in VALUE_COLUMNS] if keep_raw else []
     return v.select("source", "ticker", "date", "batch_id", "fetched_at",
-                    ok.alias("accepted"), "reason", *typed, *raw)
+                    ok.alias("accepted"), "reason", *typed, *raw, *also)
 
 
 def in_ingest_window(run_date: dt.date | str, backfill: bool = False,

@@ -7,6 +7,7 @@ per (ticker, date), the one from the latest fetch.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,14 +68,9 @@ def json_payload_rows(spark: SparkSession, data_dir: str, fetched_before=None) -
     return parse_json_payloads(payloads(spark, data_dir, fetched_before))
 
 
-def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
-                   fetched_before=None) -> DataFrame:
-    """Feed rows, JSON records and CSV fallback lines as one candidate set.
-
-    With bounds, only bars dated in [start, end) are returned; the CSV
-    fallback rule still looks at every feed row of the batch (a two-column
-    scan of the whole feed).
-    """
+def _sources(spark: SparkSession, data_dir: str, start=None, end=None,
+             fetched_before=None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Feed rows, JSON records and CSV lines dated in [start, end), and the feed of all dates."""
     all_feed = normalize_feed(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before))
     feed = feed_rows(spark, data_dir, start, end, fetched_before)
     json_rows = json_payload_rows(spark, data_dir, fetched_before)
@@ -87,6 +83,18 @@ def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
         hi = F.lit(str(end)).cast("date")
         json_rows = json_rows.where(F.col("date") < hi)
         csv_rows = csv_rows.where(F.col("date") < hi)
+    return feed, json_rows, csv_rows, all_feed
+
+
+def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
+                   fetched_before=None) -> DataFrame:
+    """Feed rows, JSON records and CSV fallback lines as one candidate set.
+
+    With bounds, only bars dated in [start, end) are returned; the CSV
+    fallback rule still looks at every feed row of the batch (a two-column
+    scan of the whole feed).
+    """
+    feed, json_rows, csv_rows, all_feed = _sources(spark, data_dir, start, end, fetched_before)
     return cand.union_bar_sources(feed, json_rows, csv_rows, all_feed=all_feed)
 
 
@@ -122,6 +130,27 @@ def clean_daily_bars(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     return latest.select(*DAILY_COLUMNS, created.alias("created_at"))
 
 
+def tickers_landed_since(spark: SparkSession, data_dir: str, since) -> DataFrame:
+    """Tickers with a feed row, JSON record or CSV line that landed at or after ``since``.
+
+    Only their bars can have changed: a CSV line that loses its standing does
+    so when feed rows of its own ticker land.
+    """
+    def late(table: str) -> DataFrame:
+        return read_table(spark, data_dir, table).where(F.col("fetched_at") >= timestamp_ntz(since))
+
+    landed = late("vendor_payloads")
+    sources = [normalize_feed(late("bar_feed")), parse_json_payloads(landed), parse_csv_payloads(landed)]
+    return reduce(DataFrame.union, [rows.select("ticker") for rows in sources]).distinct()
+
+
+def accepted_over_time(spark: SparkSession, data_dir: str, start=DEFAULT_START,
+                       end=DEFAULT_AS_OF) -> DataFrame:
+    """Accepted rows that counted at some time, with when they landed and when they were withdrawn."""
+    candidates = cand.union_with_withdrawals(*_sources(spark, data_dir, start, end))
+    return cand.validate_bars(candidates, also=["withdrawn_at"]).where("accepted")
+
+
 # ------------------------------------------------------------------ queries
 
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from barsignals import schemas
+from barsignals.functions import classify_rsi
 from barsignals.jobs import ingest as ingest_job
 from barsignals.jobs import prediction as prediction_job_mod
 from barsignals.jobs import training as training_job_mod
@@ -96,12 +97,13 @@ def dedupe_signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(store.path("signal_log_deduped"))
 
 
-def weekly_rsi_job(spark: SparkSession, data_dir: str, as_of="2024-12-29", now=None) -> DataFrame:
+def weekly_rsi_job(spark: SparkSession, data_dir: str, as_of="2024-12-29", now=None,
+                   settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
     """The weekly job over D up to ``as_of``: rsi_weekly after the run."""
     store = _store(spark, "weekly")
     daily = weekly.daily_up_to(spark, data_dir)
     return weekly_job.run_weekly(store, daily, as_of, now,
-                                 signal_log=read_table(spark, data_dir, "signal_log"))
+                                 signal_log=read_table(spark, data_dir, "signal_log"), settings=settings)
 
 
 def emit_trading_signals(spark: SparkSession, data_dir: str, run_date="2024-12-29",
@@ -129,6 +131,25 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str,
     return weekly_job.refresh_weekly(store, before, full, now)
 
 
+def rsi_state_refresh(spark: SparkSession, data_dir: str, cutoff="2024-10-01 00:00:00",
+                      settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
+    """Stored RSI averages from rows landed before ``cutoff``, refreshed with all that landed since.
+
+    Only tickers with new rows are looked at, and each is recomputed only from
+    its first changed week on.
+    """
+    store = _store(spark, "rsi-state")
+    before = ingest.clean_daily_bars(spark, data_dir, fetched_before=cutoff)
+    weekly_job.refresh_rsi_state(store, wk.resample_weekly(before), period=settings.period)
+    tickers = ingest.tickers_landed_since(spark, data_dir, cutoff).checkpoint(eager=True)
+    accepted = ingest.accepted_bars(spark, data_dir, ingest.DEFAULT_START, ingest.DEFAULT_AS_OF)
+    touched = ingest.latest_accepted(accepted.join(tickers, "ticker", "left_semi"))
+    state = weekly_job.refresh_rsi_state(store, wk.resample_weekly(touched), tickers, settings.period)
+    raw = wk.rsi_from_averages()
+    return state.select("ticker", "week_start", "close", "avg_gain", "avg_loss", wk.stored_rsi(raw).alias("rsi"),
+                        classify_rsi(raw, settings.buy_below, settings.sell_above).alias("signal"), "refreshed")
+
+
 def training_job(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
     """Train, evaluate, store metrics and register a new model version."""
     store = _store(spark, "training")

@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barsignals.operators import replay
 from barsignals.operators.latest import latest_per_key
+from barsignals.operators.weekly import DEFAULT_RSI, RsiSettings
+from barsignals.plans.ingest import clean_daily_bars
+from barsignals.session import checkpoint_dir
 from barsignals.sources.tables import read_table
 
 SIGNAL_COLUMNS = ["ticker", "signal_date", "signal", "rsi", "price", "confidence",
@@ -43,6 +47,29 @@ def dedupe_signal_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedupe_signal_log_rows(read_table(spark, data_dir, "signal_log"))
 
 
+def signal_log_replay(spark: SparkSession, data_dir: str, lookback_days: int = 180,
+                      settings: RsiSettings = DEFAULT_RSI) -> DataFrame:
+    """Every logged signal next to what its own weekly run gives when replayed.
+
+    Each run date had its own lookback window; all of them are replayed in one
+    plan.  The weekly closes are written once, since the runs' windows and
+    their RSI both need them.
+    """
+    log = read_table(spark, data_dir, "signal_log").withColumnRenamed("signal_date", "run_date")
+    checkpoint_dir(spark)
+    weeks = replay.closes_by_week(clean_daily_bars(spark, data_dir)).checkpoint()
+    runs = replay.run_windows(weeks, log.select("run_date").distinct(), lookback_days)
+    replayed = replay.replayed_signals(weeks, runs, log.select("ticker", "run_date").distinct(), settings)
+    rows = (log.select("ticker", "run_date", "signal", "rsi", "price").alias("l")
+            .join(F.broadcast(runs), "run_date").join(replayed.alias("r"), ["ticker", "run_date"], "left"))
+    return rows.select(
+        "ticker", F.col("run_date").alias("signal_date"), F.col("l.signal").alias("logged_signal"),
+        F.col("l.rsi").alias("logged_rsi"), F.col("l.price").alias("logged_price"),
+        F.col("latest_week").alias("week_start"), F.col("r.close").alias("replay_close"),
+        F.col("r.rsi").alias("replay_rsi"), F.col("r.signal").alias("replay_signal"),
+        F.coalesce(F.col("r.signal") == F.col("l.signal"), F.lit(False)).alias("agrees"))
+
+
 # ------------------------------------------------------------------ reference statements
 # DuckDB SQL stating what the queries above return; the tests compare.
 

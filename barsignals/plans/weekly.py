@@ -40,12 +40,13 @@ def resample_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     return wk.resample_weekly(daily_up_to(spark, data_dir))
 
 
-def weekly_rsi_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
-    """Flagship: weekly bars with the 14-period smoothed RSI and its signal.
+def weekly_rsi_signals(spark: SparkSession, data_dir: str, as_of=None,
+                       settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
+    """Flagship: weekly bars with the smoothed RSI (14 weeks by default) and its signal.
 
     Full history per ticker; with ``as_of`` only bars dated up to it count.
     """
-    return wk.weekly_rsi(daily_up_to(spark, data_dir, as_of))
+    return wk.weekly_rsi(daily_up_to(spark, data_dir, as_of), settings)
 
 
 def rsi_gain_loss_averages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,14 +68,15 @@ def lookback_daily(daily: DataFrame, as_of, lookback_days: int = 180) -> DataFra
 
 
 def weekly_rsi_lookback_run(spark: SparkSession, data_dir: str, as_of="2024-12-29",
-                            lookback_days: int = 180) -> DataFrame:
+                            lookback_days: int = 180,
+                            settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
     """A weekly run with a lookback window: RSI restarted on the window.
 
     The averages start afresh at each ticker's first kept week, so that week
     has RSI 0 and BUY.
     """
     daily = clean_daily_bars(spark, data_dir).select(*DAILY_COLUMNS)
-    return wk.weekly_rsi(lookback_daily(daily, as_of, lookback_days))
+    return wk.weekly_rsi(lookback_daily(daily, as_of, lookback_days), settings)
 
 
 def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:

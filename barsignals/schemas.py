@@ -88,6 +88,12 @@ RSI_WEEKLY = _struct(
     ("rsi", RSI), ("signal", T.StringType()), ("created_at", TS), ("updated_at", TS),
 )
 
+# The smoothed averages behind each week's RSI, unrounded.
+RSI_STATE = _struct(
+    ("ticker", T.StringType()), ("week_start", T.DateType()), ("close", PRICE),
+    ("avg_gain", T.DoubleType()), ("avg_loss", T.DoubleType()),
+)
+
 TRADING_SIGNALS = SIGNAL_LOG
 
 MODEL_PREDICTIONS = PREDICTION_LOG
