@@ -43,13 +43,18 @@ def timestamp_ntz(value) -> Column:
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def is_json(text: Column, opening: str) -> Column:
-    """Whether a text is one valid JSON value that starts with ``opening``.
+def json_value(text: Column, kind: str, opening: str) -> Column:
+    """A text that is one valid JSON value starting with ``opening``, read as the type ``kind``; else NULL.
 
-    Tested inside an object, so that trailing text and bare NaN are errors.
+    The text is parsed once, as the first entry of an object whose second entry
+    is the text's length.  That entry is only reached if nothing before it is
+    broken, and nothing follows the value.  A key may repeat; its last value counts.
     """
-    valid = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull()
-    return valid & F.btrim(text, F.lit(" \t\r\n")).startswith(opening)
+    size = F.length(text)
+    whole = F.concat(F.lit('{"value":'), text, F.lit(',"size":'), size.cast("string"), F.lit("}"))
+    parsed = F.from_json(whole, f"value {kind}, size long",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.when((parsed["size"] == size) & F.btrim(text, F.lit(" \t\r\n")).startswith(opening), parsed["value"])
 
 
 def calendar_date(c: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
@@ -49,15 +50,19 @@ def prediction_rows(scored: DataFrame, name: str, version: str, now) -> DataFram
 
 
 def run_prediction(store: Store, features: DataFrame, registry: DataFrame,
-                   name: str = DEFAULT_MODEL, now=None) -> DataFrame:
+                   name: str = DEFAULT_MODEL, now=None,
+                   score: Callable[[PipelineModel, DataFrame], DataFrame] = ml.score) -> DataFrame:
     """Score feature rows with the resolved model and append the predictions.
 
+    A model with features of its own takes weekly RSI rows instead, with
+    ``custom_features.score_weeks`` as ``score``.
+
     Fails, writing nothing, when no model loads or no row scores.
     """
     now = now or dt.datetime.now().replace(microsecond=0)
     model, row = load_first(registry, name)
     version = str(row["version"]) if row["version"] is not None else row["run_id"]
-    rows = prediction_rows(ml.score(model, features), name, version, now).checkpoint(eager=True)
+    rows = prediction_rows(score(model, features), name, version, now).checkpoint(eager=True)
     if rows.isEmpty():
         raise NoModelError("no feature row to score")
     store.append("model_predictions", rows)

@@ -7,6 +7,7 @@ Only fitted models and small per-class tables ever reach the driver.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -168,16 +169,17 @@ def _assembled(df: DataFrame) -> DataFrame:
     return df
 
 
-def fit_forest(train: DataFrame, params: ForestParams = ForestParams()) -> PipelineModel:
-    """Fit the weighted random forest on labelled rows.
+def fit_forest(train: DataFrame, params: ForestParams = ForestParams(),
+               features: Sequence[str] = FEATURE_COLUMNS) -> PipelineModel:
+    """Fit the weighted random forest on labelled rows with the named feature columns.
 
     Rows are weighted by class, hash-partitioned by ticker and sorted, so the
     same seed and rows give the same forest whatever their incoming order.
     """
     rows = with_weights(_assembled(train))
     rows = (rows.repartition(params.partitions, "ticker").sortWithinPartitions("ticker", "week_start")
-            .select("ticker", "week_start", "label", "weight", *FEATURE_COLUMNS))
-    assembler = VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="feature_vector")
+            .select("ticker", "week_start", "label", "weight", *features))
+    assembler = VectorAssembler(inputCols=list(features), outputCol="feature_vector")
     forest = RandomForestClassifier(
         featuresCol="feature_vector", labelCol="label", weightCol="weight",
         numTrees=params.num_trees, maxDepth=params.max_depth,
@@ -269,10 +271,38 @@ def classification_report(scored: DataFrame) -> DataFrame:
 
 
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
-    """Impurity importances of the five features (normalised to sum to 1)."""
-    forest = model.stages[-1]
-    values = forest.featureImportances.toArray().tolist()
-    return list(zip(FEATURE_COLUMNS, values))
+    """Impurity importances of the model's features (normalised to sum to 1), in vector order."""
+    assembler, forest = model.stages[-2:]
+    return list(zip(assembler.getInputCols(), forest.featureImportances.toArray().tolist()))
+
+
+def walk_forward(matrix: DataFrame, params: ForestParams = ForestParams()) -> DataFrame:
+    """One row per calendar year that has earlier rows: the forest fitted on those, scored on the year.
+
+    Class weights come from the fitted rows alone.  Only row counts per year
+    and class reach the driver.  Where the earlier rows have a single class,
+    no forest can be fitted and that class is the prediction.
+    """
+    spark = matrix.sparkSession
+    checkpoint_dir(spark)
+    rows = _assembled(matrix).withColumn("year", F.year("week_start")).checkpoint(eager=True)
+    counts: dict[int, dict[float, int]] = {}
+    for r in rows.groupBy("year", "label").count().collect():
+        counts.setdefault(r["year"], {})[r["label"]] = r["count"]
+    results, seen = [], {}
+    for year in sorted(counts):
+        test = sum(counts[year].values())
+        if seen:
+            common = min(seen, key=lambda label: (-seen[label], label))
+            majority = counts[year].get(common, 0) / test
+            accurate = majority
+            if len(seen) > 1:
+                model = fit_forest(rows.where(F.col("year") < year), params)
+                accurate = accuracy(score(model, rows.where(F.col("year") == year))).first()["accuracy"]
+            results.append((year, sum(seen.values()), test, accurate, majority))
+        seen = {label: seen.get(label, 0) + counts[year].get(label, 0) for label in {*seen, *counts[year]}}
+    return spark.createDataFrame(results, "year int, train_rows bigint, test_rows bigint, accuracy double, "
+                                          "majority_accuracy double")
 
 
 def cross_validate(train_rows: DataFrame, folds: int = FOLDS,

@@ -105,7 +105,12 @@ def predict_signals(spark: SparkSession, data_dir: str) -> DataFrame:
                          "prob_BUY", "prob_NEUTRAL", "prob_SELL", "confidence")
 
 
-__all__ = ["class_distribution", "stratified_split", "class_weights",
+def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly retraining as it would have gone: fit on all earlier weeks, score the year that follows."""
+    return ml.walk_forward(training_matrix(spark, data_dir))
+
+
+__all__ = ["class_distribution", "walk_forward_evaluation", "stratified_split", "class_weights",
            "train_forest", "holdout_accuracy", "cross_validate", "classification_report",
            "confusion_matrix", "feature_importance", "predict_signals"]
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsignals.functions import NEUTRAL, is_json, round_half_up
+from barsignals.functions import NEUTRAL, json_value, round_half_up
 from barsignals.plans import reference_sql, weekly
 from barsignals.plans.features import signal_features
 from barsignals.sources.tables import read_table
@@ -18,7 +18,7 @@ LEGACY_KEYS = ["buy", "sell", "hold"]
 
 def _json_object(text: Column) -> Column:
     """A JSON object as ``map<string,string>``; NULL when the text is not one."""
-    return F.when(is_json(text, "{"), F.from_json(text, "map<string,string>"))
+    return json_value(text, "map<string,string>", "{")
 
 
 def _number_for(keys: list[str], obj: Column) -> Column:

@@ -12,6 +12,7 @@ from barsignals.operators.topk import top_k_per_group
 from barsignals.plans import ingest, weekly
 from barsignals.plans.reference_sql import statement
 from barsignals.plans.signal_log import dedupe_signal_log_rows
+from barsignals.session import checkpoint_dir
 from barsignals.sources.tables import read_table
 
 # Percentile sketch accuracy: relative rank error of 1/10000.
@@ -90,6 +91,28 @@ def weekly_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.select("ticker", F.explode("weeks").alias("week_start"), "gap_weeks")
 
 
+def backfill_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing daily bars of tracked instruments, as date windows to request from the vendor.
+
+    Trading days are the weekdays on which any ticker has a clean bar.  They
+    are numbered, so missing days in a row differ from their own count by a
+    constant, whatever weekends and holidays lie between.
+    """
+    checkpoint_dir(spark)
+    bars = (ingest.accepted_bars(spark, data_dir, ingest.DEFAULT_START, ingest.DEFAULT_AS_OF)
+            .select("ticker", "date").distinct().checkpoint())
+    days = (bars.select("date").distinct().where(F.weekday("date") < 5)  # one row per calendar day
+            .select("date", F.row_number().over(Window.orderBy("date")).alias("day_no")))
+    tracked = read_table(spark, data_dir, "instruments").where(F.col("tracked"))
+    listed = (F.col("date") >= F.col("listed_on")) & (F.col("delisted_on").isNull() | (F.col("date") <= F.col("delisted_on")))
+    missing = (tracked.select("ticker", "listed_on", "delisted_on").join(F.broadcast(days), listed)
+               .join(bars, ["ticker", "date"], "left_anti"))
+    run = F.col("day_no") - F.row_number().over(Window.partitionBy("ticker").orderBy("day_no"))
+    return (missing.withColumn("run", run).groupBy("ticker", "run")
+            .agg(F.min("date").alias("window_start"), F.date_add(F.max("date"), 1).alias("window_end"),
+                 F.count(F.lit(1)).cast("int").alias("missing_days")).drop("run"))
+
+
 def late_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars whose accepted values changed across fetches.
 
@@ -495,3 +518,12 @@ SELECT ticker, week_start, close, prior_high_close, rsi, prior_high_rsi, signal
   FROM rsi_signals
   WINDOW w AS (PARTITION BY ticker ORDER BY week_start ROWS BETWEEN 12 PRECEDING AND 1 PRECEDING))
 WHERE n = 12 AND close > prior_high_close AND rsi <= prior_high_rsi""")
+BACKFILL_PLAN_SQL = statement("daily", """
+SELECT ticker, min(date) AS window_start, max(date) + 1 AS window_end, CAST(count(*) AS INTEGER) AS missing_days
+FROM (SELECT *, day_no - row_number() OVER (PARTITION BY ticker ORDER BY day_no) AS run
+      FROM (SELECT i.ticker, t.date, t.day_no
+            FROM instruments i JOIN (SELECT date, row_number() OVER (ORDER BY date) AS day_no
+                                     FROM (SELECT DISTINCT date FROM d WHERE isodow(date) < 6)) t
+              ON t.date BETWEEN i.listed_on AND coalesce(i.delisted_on, DATE '9999-12-31')
+            WHERE i.tracked AND NOT EXISTS (SELECT 1 FROM d WHERE d.ticker = i.ticker AND d.date = t.date)))
+GROUP BY ticker, run""")

@@ -9,8 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barsignals import schemas
 from barsignals.functions import classify_rsi
@@ -19,13 +22,16 @@ from barsignals.jobs import prediction as prediction_job_mod
 from barsignals.jobs import training as training_job_mod
 from barsignals.jobs import weekly as weekly_job
 from barsignals.jobs.store import Store
+from barsignals.operators import custom_features as custom
 from barsignals.operators import features as feat
 from barsignals.operators import weekly as wk
+from barsignals.operators.ml import accuracy, feature_importance, fit_forest, label_of, score, stratified_split
 from barsignals.plans import ingest, signal_log, weekly
 from barsignals.plans.features import training_matrix
 from barsignals.plans.model import fitted
 from barsignals.plans.reference_sql import statement
 from barsignals.plans.registry import DEFAULT_MODEL
+from barsignals.schemas import FEATURE_COLUMNS
 from barsignals.session import fresh_store_path
 from barsignals.sources.tables import read_table, table_path
 from barsignals.streaming.ingest_stream import run_ingest_stream
@@ -184,6 +190,32 @@ def streaming_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                                     table_path(data_dir, "vendor_payloads"))
 
 
+def custom_feature_training(spark: SparkSession, data_dir: str, extra: Mapping[str, str] = custom.RANGE_PCT,
+                            name: str = "weekly-signal-extended", now=None) -> DataFrame:
+    """The classifier with and without user-defined features: importances and test accuracy.
+
+    The extended model is registered with its definitions inside.  It is then
+    loaded again, scores the test rows, and predicts every ticker's newest week
+    from plain weekly rows.
+    """
+    store = _store(spark, "custom-features")
+    rsi = weekly.weekly_rsi_signals(spark, data_dir).checkpoint(eager=True)
+    definitions = custom.feature_definitions(extra)
+    weeks = custom.featured_weeks(rsi, definitions).withColumn("label", label_of("signal"))
+    rows = stratified_split(weeks.select("ticker", "week_start", "label", *FEATURE_COLUMNS, *extra)).checkpoint(eager=True)
+    train, test = (rows.where(F.col("split") == part) for part in ("train", "test"))
+    training_job_mod.register_model(store, custom.fit_defined(train, definitions, list(extra)), name)
+    prediction_job_mod.run_prediction(store, rsi, store.read("model_registry"), name, now, custom.score_weeks)
+    extended, _ = prediction_job_mod.load_first(store.read("model_registry"), name)
+    result = []
+    for feature_set, model in [("standard", fit_forest(train)), ("extended", PipelineModel(extended.stages[1:]))]:
+        right = accuracy(score(model, test)).first()["accuracy"]
+        result += [(feature_set, i, feature, float(value), right)
+                   for i, (feature, value) in enumerate(feature_importance(model), 1)]
+    return spark.createDataFrame(result, "feature_set string, position int, feature string, importance double, "
+                                         "test_accuracy double")
+
+
 def next_model_version(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL) -> DataFrame:
     """Fit the forest and register it as the next numeric version of ``name``.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -89,6 +90,32 @@ def weekly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.when(before != 0, (close - before) / before * 100)))
 
 
+def rsi_parameter_sweep(spark: SparkSession, data_dir: str, periods: Sequence[int] = (7, 14, 21),
+                        buy_limits: Sequence[float] = (30, 37), sell_limits: Sequence[float] = (70, 77)) -> DataFrame:
+    """Signals per RSI setting, and the mean return of the week after a BUY or SELL.
+
+    All periods are smoothed side by side in one scan; the settings then
+    share its rows, which are counted map-side.
+    """
+    weeks = wk.resample_weekly(daily_up_to(spark, data_dir).repartition("ticker"))
+    now, then = F.col("close").cast("double"), F.lead("close").over(by_ticker()).cast("double")
+    weeks = weeks.withColumn("next_return", F.when(now != 0, (then - now) / now * 100))
+    averages = wk.averages_by_period(weeks, periods, ["next_return"])
+    settings = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(p).alias("period"), F.lit(float(b)).alias("buy_below"),
+                                  F.lit(float(s)).alias("sell_above"))
+                         for i, p in enumerate(periods) for b in buy_limits for s in sell_limits])
+    rows = averages.select("*", F.explode(settings).alias("s"))
+    raw = wk.rsi_from_averages(F.get("avg_gains", F.col("s.i")), F.get("avg_losses", F.col("s.i")))
+    buy, sell = raw < F.col("s.buy_below"), raw > F.col("s.sell_above")
+    return (rows.select("s.period", "s.buy_below", "s.sell_above", "next_return", buy.alias("is_buy"),
+                        (sell & ~buy).alias("is_sell"))
+            .groupBy("period", "buy_below", "sell_above")
+            .agg(F.count_if("is_buy").alias("buy"), F.count_if(~F.col("is_buy") & ~F.col("is_sell")).alias("neutral"),
+                 F.count_if("is_sell").alias("sell"),
+                 F.avg(F.when(F.col("is_buy"), F.col("next_return"))).alias("buy_next_return_pct"),
+                 F.avg(F.when(F.col("is_sell"), F.col("next_return"))).alias("sell_next_return_pct")))
+
+
 def latest_week_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """BUY and SELL tickers of the globally latest week.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barsignals.functions import is_json, normalize_ticker
+from barsignals.functions import json_value, normalize_ticker
 
 # The header line of a well-formed CSV fallback response.
 CSV_HEADER = "Date,Open,High,Low,Close,Adj Close,Volume"
@@ -68,13 +68,11 @@ def parse_json_payloads(payloads: DataFrame) -> DataFrame:
     """One row per element of each ``json`` payload's array of bar records.
 
     ``element_no`` is the 0-based position.  A missing key or JSON null gives
-    NULL; a body that is not a valid JSON array (including a lone object,
-    which ``from_json`` would otherwise wrap) yields no rows.
+    NULL; a body that is not a valid JSON array (a lone object, say) yields no rows.
     """
     docs = (payloads.where(F.col("format") == "json")
-            .where(is_json(F.col("body"), "["))
             .select("payload_id", "batch_id", "fetched_at",
-                    F.from_json("body", JSON_RECORDS_SCHEMA).alias("records")))
+                    json_value(F.col("body"), JSON_RECORDS_SCHEMA, "[").alias("records")))
     rows = docs.select("payload_id", "batch_id", "fetched_at",
                        F.posexplode("records").alias("pos", "r"))
     return rows.select(

@@ -9,7 +9,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from barsignals.functions import is_json
+from barsignals.functions import json_value
 from barsignals.jobs.ingest import run_full_ingest
 from barsignals.jobs.store import Store
 from barsignals.operators import ml
@@ -70,7 +70,7 @@ def test_a_stop_before_any_write_loses_and_doubles_nothing(spark, small_dir, mon
 
 
 def test_texts_that_only_look_like_json(spark):
-    rows = spark.createDataFrame([(t,) for t in JSON_TEXTS], "t string").select("t", is_json(F.col("t"), "[").alias("ok"))
+    rows = spark.createDataFrame([(t,) for t in JSON_TEXTS], "t string").select("t", json_value(F.col("t"), "string", "[").isNotNull().alias("ok"))
     assert {r.t: r.ok for r in rows.collect()} == JSON_TEXTS
 
 

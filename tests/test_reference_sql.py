@@ -45,6 +45,7 @@ CASES = [
     (reports.late_arrivals, reports.LATE_ARRIVALS_SQL),
     (reports.batch_completeness, reports.BATCH_COMPLETENESS_SQL),
     (reports.unknown_tickers, reports.UNKNOWN_TICKERS_SQL),
+    (reports.backfill_plan, reports.BACKFILL_PLAN_SQL),
     (reports.bars_outside_listing, reports.BARS_OUTSIDE_LISTING_SQL),
     (reports.market_breadth_weekly, reports.MARKET_BREADTH_WEEKLY_SQL),
     (reports.oversold_top_k_weekly, reports.OVERSOLD_TOP_K_WEEKLY_SQL),
