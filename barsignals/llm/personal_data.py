@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from barsignals.llm.common import read_table, text_or_empty
 
+ROWS_AT_ONCE = 500
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "login", "secret")
 # Words that announce an identifier.
@@ -33,7 +34,7 @@ Span = tuple[str, int, int]
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]+")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 NUMERIC = re.compile(r"[0-9][0-9. -]*")
-ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
+ADDRESS = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[^\s/@:\"'<>]+:[^\s/@\"'<>]+@[A-Za-z0-9.-]+")
@@ -169,26 +170,28 @@ def redact(text: str, spans: list[Span]) -> str:
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``documents`` with ``pii_spans`` (array of kind, start, end) and ``pii_redacted`` (text).
 
-    Null texts count as empty and have no spans.  Every input row gives one
+    Null texts become empty ones and have no spans.  Every input row gives one
     output row with all its other columns unchanged, repeated rows included.
     """
-    rows = documents.withColumn("pii_redacted", text_or_empty()).withColumn(
-        "pii_spans", F.lit(None).cast("array<struct<kind:string,start:int,end:int>>"))
-    at_text, at_spans = rows.columns.index("pii_redacted"), rows.columns.index("pii_spans")
+    rows = documents.withColumns({"text": text_or_empty(), "pii_redacted": F.lit(None).cast("string"),
+                                  "pii_spans": F.lit(None).cast("array<struct<kind:string,start:int,end:int>>")})
+    at_text, at_redacted, at_spans = map(rows.columns.index, ("text", "pii_redacted", "pii_spans"))
     span_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         finder = AnchorFinder()
         for batch in batches:
-            texts = batch.column(at_text).to_pylist()
-            spans = [finder.spans(text) for text in texts]
-            columns = list(batch.columns)
-            columns[at_text] = pa.array([redact(t, s) if s else t for t, s in zip(texts, spans)], pa.string())
-            columns[at_spans] = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in one] for one in spans],
-                                         span_type)
-            yield pa.RecordBatch.from_arrays(columns, names=batch.schema.names)
-
-    return rows.mapInArrow(scan, rows.schema)
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                texts = part.column(at_text).to_pylist()
+                spans = [finder.spans(text) for text in texts]
+                columns = list(part.columns)
+                # Only changed texts travel back a second time.
+                columns[at_redacted] = pa.array([redact(t, s) if s else None for t, s in zip(texts, spans)], pa.string())
+                columns[at_spans] = pa.array([[dict(zip(("kind", "start", "end"), s)) for s in one] for one in spans], span_type)
+                yield pa.RecordBatch.from_arrays(columns, names=part.schema.names)
+
+    return rows.mapInArrow(scan, rows.schema).withColumn("pii_redacted", F.coalesce("pii_redacted", "text"))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -295,3 +295,10 @@ def test_empty_tables_give_empty_results(spark):
                    decontamination.find_items(none, items), repeated_passages.remove_repeats(none),
                    personal_data.find_personal_data(none), bpe.encode_documents(none, bpe.tokenizer_text())):
         assert result.count() == 0
+
+
+def test_long_runs_of_digits_take_linear_time():
+    finder = personal_data.AnchorFinder()
+    for sign in ("7", "7.", "7 "):
+        assert {kind for kind, _, _ in finder.spans(sign * 400_000)} <= {"ip"}
+    assert finder.spans("9" * 300_000 + " 10.0.0.1 77.1.2.3.4") == [("ip", 300_001, 300_009), ("ip", 300_010, 300_018)]
