@@ -29,7 +29,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from barsignals.llm.common import read_table, text_or_empty
 
-CACHED_WORDS = 250_000
+CACHED_WORDS = 100_000
 ROWS_AT_ONCE = 500
 LATIN_END = 0x24F
 

@@ -30,6 +30,7 @@ from barsignals.llm.common import materialise, read_table, text_or_empty
 
 BEST = 50
 ROWS_PER_SHARD = 2_000
+SHARDS_PER_TASK = 8
 ROWS_PER_BLOCK = 32
 ITEMS_AT_ONCE = 1_000
 SKETCH_WIDTH = 16
@@ -163,7 +164,9 @@ def _search(documents: DataFrame, items: dict[int, set[bytes]]) -> DataFrame:
         weights = np.array([math.floor(1000 * math.log((2 * n_docs + 2) / (2 * df[i] + 1))) for i in ids.tolist()], np.int64)
         if len(ids):
             queries.append((item, ids, weights))
-    return shards.mapInPandas(_search_shards(queries, len(vocabulary), n_docs, n_words), "item_id long, doc_id long, score long")
+    # Packed shards are small but costly to search, so their number sets that of the tasks.
+    spread = shards.repartition(max(1, shards.count() // SHARDS_PER_TASK))
+    return spread.mapInPandas(_search_shards(queries, len(vocabulary), n_docs, n_words), "item_id long, doc_id long, score long")
 
 
 def rank_documents(documents: DataFrame, items: DataFrame) -> DataFrame:
