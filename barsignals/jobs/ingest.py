@@ -7,7 +7,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions import timestamp_ntz
@@ -59,14 +59,21 @@ def failures_logged(store: Store, run_date) -> Iterator[float]:
 
 def _ingest(store: Store, validated: DataFrame, batch_rows: DataFrame, run_date, now,
             started: float) -> DataFrame:
-    """Quarantine, upsert and log; returns the rows written (checkpointed)."""
+    """Quarantine, upsert and log; returns the rows written.
+
+    A table's first rows are written once, and counted on the way.  A merge
+    needs its batch several times, so it is checkpointed first.
+    """
     spark = store.spark
     store.append("quarantine", quarantine_rows(validated, now))
-    written = batch_rows.checkpoint(eager=True)
-    n = written.count()
+    counted = Observation()
+    is_first = store.create("market_data", batch_rows.observe(counted, F.count(F.lit(1)).alias("n")))
+    written = store.read("market_data") if is_first else batch_rows.checkpoint(eager=True)
+    n = counted.get["n"] if is_first else written.count()
     if n == 0:
         raise IngestError(f"no accepted bar for run {run_date}")
-    store.upsert_last_write_wins("market_data", written, DAILY_KEYS)
+    if not is_first:
+        store.upsert_last_write_wins("market_data", written, DAILY_KEYS)
     store.append("pipeline_runs", run_log_row(spark, run_date, "SUCCESS", n, None,
                                               int(time.monotonic() - started)))
     return written
@@ -112,8 +119,7 @@ def run_daily_ingest(store: Store, data_dir: str, run_date="2024-06-04", now=Non
     with failures_logged(store, run) as started:
         batches = daily_batches(spark, data_dir, run)
         window_start = run - dt.timedelta(days=7)
-        validated = (ingest.validated_bars(spark, data_dir, window_start, run, keep_raw=True)
-                     .join(batches, "batch_id", "left_semi"))
+        validated = ingest.validated_bars(spark, data_dir, window_start, run, keep_raw=True, batches=batches)
         rows = ingest.latest_accepted(validated.where("accepted")).select(
             *ingest.DAILY_COLUMNS, timestamp_ntz(now).alias("created_at"))
         return _ingest(store, validated, rows, run, now, started)

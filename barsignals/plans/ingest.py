@@ -68,13 +68,31 @@ def json_payload_rows(spark: SparkSession, data_dir: str, fetched_before=None) -
     return parse_json_payloads(payloads(spark, data_dir, fetched_before))
 
 
-def _sources(spark: SparkSession, data_dir: str, start=None, end=None,
-             fetched_before=None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Feed rows, JSON records and CSV lines dated in [start, end), and the feed of all dates."""
-    all_feed = normalize_feed(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before))
+def in_batches(rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """Rows of the given fetch batches.
+
+    Ids grow with landing, so the range of the ids, found first, is pushed to
+    the scan and skips all files that landed outside it.
+    """
+    first, last = (batches.agg(f("batch_id")).scalar() for f in (F.min, F.max))
+    return (rows.where((F.col("batch_id") >= first) & (F.col("batch_id") <= last))
+            .join(batches, "batch_id", "left_semi"))
+
+
+def _sources(spark: SparkSession, data_dir: str, start=None, end=None, fetched_before=None,
+             batches: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Feed rows, JSON records and CSV lines dated in [start, end), of all batches or the given ones.
+
+    Last comes the feed of all dates that can replace a CSV line: that of the
+    batches which have CSV responses.
+    """
     feed = feed_rows(spark, data_dir, start, end, fetched_before)
-    json_rows = json_payload_rows(spark, data_dir, fetched_before)
-    csv_rows = csv_payload_rows(spark, data_dir, fetched_before)
+    landed = payloads(spark, data_dir, fetched_before)
+    if batches is not None:
+        feed, landed = in_batches(feed, batches), in_batches(landed, batches)
+    with_csv = landed.where(F.col("format") == "csv").select("batch_id").distinct()
+    all_feed = normalize_feed(in_batches(_landed(read_table(spark, data_dir, "bar_feed"), fetched_before), with_csv))
+    json_rows, csv_rows = parse_json_payloads(landed), parse_csv_payloads(landed)
     if start is not None:
         lo = F.lit(str(start)).cast("date")
         json_rows = json_rows.where(F.col("date") >= lo)
@@ -87,21 +105,21 @@ def _sources(spark: SparkSession, data_dir: str, start=None, end=None,
 
 
 def candidate_bars(spark: SparkSession, data_dir: str, start=None, end=None,
-                   fetched_before=None) -> DataFrame:
+                   fetched_before=None, batches: DataFrame | None = None) -> DataFrame:
     """Feed rows, JSON records and CSV fallback lines as one candidate set.
 
-    With bounds, only bars dated in [start, end) are returned; the CSV
-    fallback rule still looks at every feed row of the batch (a two-column
-    scan of the whole feed).
+    With bounds, only bars dated in [start, end) are returned, and with
+    ``batches`` only those of its batch ids; the CSV fallback rule still looks
+    at every feed row of a batch that has CSV responses.
     """
-    feed, json_rows, csv_rows, all_feed = _sources(spark, data_dir, start, end, fetched_before)
+    feed, json_rows, csv_rows, all_feed = _sources(spark, data_dir, start, end, fetched_before, batches)
     return cand.union_bar_sources(feed, json_rows, csv_rows, all_feed=all_feed)
 
 
 def validated_bars(spark: SparkSession, data_dir: str, start=None, end=None,
-                   keep_raw: bool = False, fetched_before=None) -> DataFrame:
+                   keep_raw: bool = False, fetched_before=None, batches: DataFrame | None = None) -> DataFrame:
     """Candidates with their first failed check, typed values for accepted rows."""
-    return cand.validate_bars(candidate_bars(spark, data_dir, start, end, fetched_before),
+    return cand.validate_bars(candidate_bars(spark, data_dir, start, end, fetched_before, batches),
                               keep_raw=keep_raw)
 
 

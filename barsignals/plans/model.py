@@ -75,7 +75,8 @@ def cross_validate(spark: SparkSession, data_dir: str, folds: int = ml.FOLDS) ->
 
 def _test_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     model, rows = fitted(spark, data_dir)
-    return ml.score(model, rows.where(F.col("split") == "test"))
+    scored = ml.score(model, rows.where(F.col("split") == "test"))
+    return scored.select("label", "predicted_label").checkpoint()  # the reports read it several times
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,16 +28,17 @@ def _daily(spark, data_dir) -> DataFrame:
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, tickers and date range of D, and rows and tickers of the weekly table.
 
-    Weekly rows are the distinct (ticker, week) pairs of D, so the whole
-    summary is one global aggregate over D (partial aggregates map-side).
+    D is counted per (ticker, week), then per ticker, then in all, so no
+    distinct count has to expand its rows.
     """
-    week = week_ending_sunday("date")
-    return _daily(spark, data_dir).agg(
-        F.count(F.lit(1)).alias("daily_rows"),
-        F.count_distinct("ticker").alias("daily_tickers"),
-        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
-        F.count_distinct("ticker", week).alias("weekly_rows"),
-        F.count_distinct(F.when(week.isNotNull(), F.col("ticker"))).alias("weekly_tickers"))
+    weeks = (_daily(spark, data_dir).repartition("ticker").groupBy("ticker", week_ending_sunday("date").alias("week"))
+             .agg(F.count(F.lit(1)).alias("n"), F.min("date").alias("first"), F.max("date").alias("last")))
+    tickers = weeks.groupBy("ticker").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("weeks"),
+                                          F.min("first").alias("first"), F.max("last").alias("last"))
+    return tickers.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("daily_rows"), F.count(F.lit(1)).alias("daily_tickers"),
+        F.min("first").alias("first_date"), F.max("last").alias("last_date"),
+        F.coalesce(F.sum("weeks"), F.lit(0)).alias("weekly_rows"), F.count(F.lit(1)).alias("weekly_tickers"))
 
 
 def rows_per_ticker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,7 +238,8 @@ def volume_leaders_weekly(spark: SparkSession, data_dir: str, k: int = 10) -> Da
     the calendar) joined to the k leaders, so the top-k window stays a pure
     ranking that Spark can pre-limit before its shuffle.
     """
-    rsi = weekly.weekly_rsi_signals(spark, data_dir)
+    checkpoint_dir(spark)
+    rsi = weekly.weekly_rsi_signals(spark, data_dir).select("ticker", "week_start", "volume", "signal").checkpoint()
     top = top_k_per_group(rsi, ["week_start"], [F.col("volume").desc(), F.col("ticker").asc()], k)
     totals = rsi.groupBy("week_start").agg(F.sum("volume").alias("total"))
     return (top.join(totals, "week_start")

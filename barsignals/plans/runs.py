@@ -54,7 +54,7 @@ def ingest_market_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated candidates; rejected rows are written to the quarantine table."""
     store = _store(spark, "validate")
-    checked = ingest.validated_bars(spark, data_dir, keep_raw=True).checkpoint(eager=True)
+    checked = ingest.validated_bars(spark, data_dir, keep_raw=True)
     store.append("quarantine", ingest_job.quarantine_rows(checked, dt.datetime.now()))
     return checked.select(
         "source", "ticker", "date", "batch_id", "fetched_at", "accepted", "reason",
@@ -169,7 +169,7 @@ def prediction_job(spark: SparkSession, data_dir: str, name: str = DEFAULT_MODEL
     the first loadable version in load order and append the predictions."""
     store = _store(spark, "prediction")
     landed = read_table(spark, data_dir, "model_registry")
-    training_job_mod.run_training(store, training_matrix(spark, data_dir), name, landed)
+    training_job_mod.register_model(store, fitted(spark, data_dir)[0], name, landed)
     registry = training_job_mod.registry_view(store, landed)
     rows = feat.latest_features(weekly.weekly_rsi_signals(spark, data_dir), weeks)
     return prediction_job_mod.run_prediction(store, rows, registry, name, now)

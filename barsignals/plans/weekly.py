@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from barsignals.functions import BUY, SELL, normalize_ticker, week_ending_sunday
 from barsignals.operators import weekly as wk
 from barsignals.plans import reference_sql
-from barsignals.plans.ingest import DAILY_COLUMNS, DEFAULT_AS_OF, DEFAULT_START, clean_daily_bars
+from barsignals.plans.ingest import DAILY_COLUMNS, DEFAULT_AS_OF, DEFAULT_START, accepted_bars, clean_daily_bars
 from barsignals.session import checkpoint_dir
 
 
@@ -119,12 +119,13 @@ def rsi_parameter_sweep(spark: SparkSession, data_dir: str, periods: Sequence[in
 def latest_week_signals(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     """BUY and SELL tickers of the globally latest week.
 
-    The latest week is the week of the greatest daily date, found by a global
-    max over D (map-side partial aggregates, one row out); tickers without a
-    bar that week yield nothing.
+    The latest week is that of the greatest date among accepted bars, which
+    needs no deduplication; tickers without a bar that week yield nothing.
     """
     daily = daily_up_to(spark, data_dir, as_of)
-    latest = daily.agg(week_ending_sunday(F.max("date")).alias("week_start"))
+    end = min(_next_day(as_of), DEFAULT_AS_OF) if as_of else DEFAULT_AS_OF
+    latest = (accepted_bars(spark, data_dir, DEFAULT_START, end)
+              .agg(week_ending_sunday(F.max("date")).alias("week_start")))
     rsi = wk.weekly_rsi(daily)
     return (rsi.join(F.broadcast(latest), "week_start", "left_semi")
             .where(F.col("signal").isin(BUY, SELL))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from barsignals.jobs.ingest import daily_batches
 from barsignals.plans import ingest, reports, weekly
 
 
@@ -46,3 +47,10 @@ def test_no_row_at_a_time_python(spark, small_dir):
 def test_top_k_is_limited_before_the_shuffle(spark, small_dir):
     plan = plan_of(reports.oversold_top_k_weekly(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_every_feed_scan_of_a_daily_run_is_bounded(spark, small_dir):
+    batches = daily_batches(spark, small_dir, "2024-06-04")
+    plan = plan_of(ingest.validated_bars(spark, small_dir, "2024-05-28", "2024-06-04", batches=batches))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "bar_feed" in line]
+    assert len(scans) == 2 and all("batch_id" in s.split("DataFilters")[1].split("Format")[0] for s in scans), scans
