@@ -29,7 +29,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from barsignals.llm.common import read_table, text_or_empty
 
-CACHED_WORDS = 100_000
+CACHED_WORDS = 250_000
 ROWS_AT_ONCE = 500
 LATIN_END = 0x24F
 
@@ -74,7 +74,8 @@ def _byte_characters() -> list[str]:
 class ForcedBoundaryBpe:
     """Encoder and decoder for one tokenizer file, given as its JSON text."""
 
-    def __init__(self, tokenizer_json: str, words: tuple[str, str]):
+    def __init__(self, tokenizer_json: str, words: tuple[str, str], cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         spec = json.loads(tokenizer_json)
         model = spec["model"]
         suffix, vocab = model["end_of_word_suffix"], model["vocab"]
@@ -120,7 +121,7 @@ class ForcedBoundaryBpe:
     def learn(self, words: set[str]) -> None:
         """Encode words that the cache lacks."""
         new = {w: self.fragments(w) for w in words if w not in self.cache}
-        if len(self.cache) + len(new) > CACHED_WORDS:
+        if len(self.cache) + len(new) > self.cached_words:
             self.cache = dict(self.always)
             new = {w: self.fragments(w) for w in words if w not in self.cache}
         inner = self._merged(self.merge_inner, [f for parts in new.values() for f in parts[:-1]])
@@ -151,15 +152,15 @@ class ForcedBoundaryBpe:
         return " ".join([self.tokens[i] for i, in struct.iter_unpack("<I", ids)])
 
 
-_LOADED: dict[int, ForcedBoundaryBpe] = {}
+_LOADED: dict[tuple[int, int], ForcedBoundaryBpe] = {}
 
 
-def _codec(tokenizer_json: str, words: tuple[str, str]) -> ForcedBoundaryBpe:
+def _codec(tokenizer_json: str, words: tuple[str, str], cached_words: int) -> ForcedBoundaryBpe:
     """The codec of this Python worker, built once."""
-    key = hash(tokenizer_json)
+    key = hash(tokenizer_json), cached_words
     if key not in _LOADED:
         _LOADED.clear()
-        _LOADED[key] = ForcedBoundaryBpe(tokenizer_json, words)
+        _LOADED[key] = ForcedBoundaryBpe(tokenizer_json, words, cached_words)
     return _LOADED[key]
 
 
@@ -169,13 +170,15 @@ def tokenizer_text(name: str = "word_bpe_49k.json", folder: str | None = None) -
         return f.read()
 
 
-def encode_documents(documents: DataFrame, tokenizer_json: str) -> DataFrame:
+def encode_documents(documents: DataFrame, tokenizer_json: str, cached_words: int = CACHED_WORDS) -> DataFrame:
     """``(doc_id, ids, decoded)``: packed ids and what they decode to, per row.
 
     Null and empty texts have no ids and decode to an empty text.  Repeated
     rows are encoded each; columns other than doc_id and text are ignored.
+    Each task remembers up to ``cached_words`` words; fewer take less memory
+    and more time.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, word_patterns()))
+    shared = documents.sparkSession.sparkContext.broadcast((tokenizer_json, word_patterns(), cached_words))
     rows = documents.select("doc_id", text_or_empty().alias("text"))
     schema = T.StructType([rows.schema["doc_id"], T.StructField("ids", T.BinaryType()),
                            T.StructField("decoded", T.StringType())])
