@@ -7,7 +7,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barsignals.functions import timestamp_ntz
@@ -61,15 +61,18 @@ def _ingest(store: Store, validated: DataFrame, batch_rows: DataFrame, run_date,
             started: float) -> DataFrame:
     """Quarantine, upsert and log; returns the rows written.
 
-    A table's first rows are written once, and counted on the way.  A merge
+    A table's first rows are written once, straight to the table.  A merge
     needs its batch several times, so it is checkpointed first.
     """
     spark = store.spark
     store.append("quarantine", quarantine_rows(validated, now))
-    counted = Observation()
-    is_first = store.create("market_data", batch_rows.observe(counted, F.count(F.lit(1)).alias("n")))
-    written = store.read("market_data") if is_first else batch_rows.checkpoint(eager=True)
-    n = counted.get["n"] if is_first else written.count()
+    is_first = store.read("market_data").isEmpty()
+    if is_first:
+        store.create("market_data", batch_rows)
+        written = store.read("market_data")
+    else:
+        written = batch_rows.checkpoint(eager=True)
+    n = written.count()
     if n == 0:
         raise IngestError(f"no accepted bar for run {run_date}")
     if not is_first:

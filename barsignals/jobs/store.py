@@ -131,14 +131,11 @@ class Store:
             F.broadcast(years.distinct()), "year", "left_semi")
         return stored, batch_y
 
-    def create(self, table: str, rows: DataFrame) -> bool:
-        """Write the first rows of a table by year, straight to its folder; false, writing nothing, if it has rows."""
-        if not self.read(table).isEmpty():
-            return False
+    def create(self, table: str, rows: DataFrame) -> None:
+        """Write the first rows of a table by year, straight to its folder, replacing what is there."""
         columns = [f.name for f in self._schema(table).fields]
         (rows.withColumn("year", F.year(TABLES[table][1])).select(*columns)
          .write.mode("overwrite").partitionBy("year").parquet(self.path(table)))
-        return True
 
     def upsert_last_write_wins(self, table: str, batch: DataFrame, keys: Sequence[str],
                                delete: DataFrame | None = None) -> None:
