@@ -18,14 +18,13 @@ import json
 import os
 import re
 import struct
-import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from tokenizers import Regex, Tokenizer, models, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from barsignals.llm.common import read_table, text_or_empty
 
@@ -81,6 +80,7 @@ class ForcedBoundaryBpe:
         suffix, vocab = model["end_of_word_suffix"], model["vocab"]
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.latin_words, self.all_words = map(re.compile, words)
+        self.normalizer = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
         self.beyond_latin = re.compile(f"[^\0-{chr(LATIN_END)}]")
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
@@ -139,7 +139,8 @@ class ForcedBoundaryBpe:
                 if part in self.special:
                     words.append(part)
                     continue
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                # Unicode versions differ in which characters have a lower case, though not in the Latin ones.
+                part = self.normalizer.normalize_str(part) if self.beyond_latin.search(part) else part.lower()
                 pattern = self.all_words if self.beyond_latin.search(part) else self.latin_words
                 words += pattern.findall(part)
             split.append(words)

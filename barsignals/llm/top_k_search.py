@@ -31,8 +31,9 @@ QUERY_ROWS = 1024
 HEAD_COORDINATES = 16
 CHUNK = 512
 
-# Largest component whose products a double holds exactly.
-PLAIN_LIMIT = float(1 << 22)
+# A double holds every whole number up to 2**53.  With components up to PLAIN_REACH / sqrt(width), no product
+# of two vectors, however wide they are, adds up to more than half of that.
+PLAIN_REACH = float(1 << 26)
 # Wide vectors are stored in units of 2**WIDE_SHIFT, so that no finite component overflows.
 WIDE_SHIFT = 64
 
@@ -43,15 +44,16 @@ def whole_vectors(vectors: DataFrame, vec_id: str, embedding: str, scale: int) -
     """``(vec_id, vector, wide)`` with every component as ``floor(scale * x)``.
 
     Rows whose vector is null, empty or has a null or non-finite component are
-    left out.  ``wide`` vectors have a component beyond PLAIN_LIMIT after
-    scaling; theirs are in units of ``2**WIDE_SHIFT``, which loses no bit.
+    left out.  ``wide`` vectors have a component too large for exact
+    products in doubles; theirs are in units of ``2**WIDE_SHIFT``, which loses no bit.
     """
     unit = 2.0 ** -WIDE_SHIFT
     raw = F.col(embedding).cast("array<double>")
     usable = (vectors.select(F.col(vec_id).cast("long").alias("vec_id"), raw.alias("raw"))
               .where(F.col("vec_id").isNotNull() & (F.size("raw") > 0)
                      & F.forall("raw", lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))))
-    wide = F.exists("raw", lambda v: (v * float(scale) >= PLAIN_LIMIT + 1) | (v * float(scale) < -PLAIN_LIMIT))
+    limit = F.floor(PLAIN_REACH / F.sqrt(F.size("raw")))
+    wide = F.exists("raw", lambda v: (v * float(scale) >= limit + 1) | (v * float(scale) < -limit))
     plain = F.transform("raw", lambda v: F.floor(v * float(scale)).cast("double"))
     # From 2**52 on every double is whole.
     large = F.transform("raw", lambda v: F.when(F.abs(v * float(scale)) < 2.0 ** 52, F.floor(v * float(scale)) * unit)

@@ -83,6 +83,18 @@ def test_search_scores_large_vectors_and_leaves_out_partly_missing_ones(spark, s
     assert {tuple(r) for r in got.collect()} == want
 
 
+def test_scores_of_many_components_are_exact(spark):
+    rng = np.random.default_rng(3)
+    whole = rng.integers(-(1 << 22), 1 << 22, (30, 2048)) | 1
+    whole[::3] >>= 4
+    rows = [(i, [float(x) / 256 for x in v]) for i, v in enumerate(whole)]
+    got = top_k_search.exact_top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") < 12)
+    products = whole[:12] @ whole.T
+    want = {(q, r, i, -s) for q in range(12) for r, (s, i) in enumerate(
+        sorted((-int(products[q, i]), i) for i in range(30) if i != q)[:5], 1)}
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got.collect()} == want
+
+
 def test_language_model_counts_and_beats_single_words(documents, texts):
     rows = language_model.score_texts(documents, F.col("doc_id") % 4 == 1).collect()
     train = Counter(w for i, t in texts if i % 4 != 1 for w in [*words_of(t), None])
@@ -159,6 +171,15 @@ def test_benchmark_items_are_found_inside_long_texts(spark, documents, texts):
     assert pairs == want | {(500, 1)}
 
 
+def test_items_below_five_words_are_found_as_a_whole(spark):
+    items = [(0, "Ice floats, always"), (1, "水は百度で沸騰する"), (2, "?!"), (3, "one two three four five")]
+    docs = [(0, "they say ice floats always here"), (1, "ice floats"), (2, "水は百度で沸騰する。"), (3, "always ice floats"),
+            (4, None), (5, "one two three four"), (6, "one two three four five"), (7, "ice floats always")]
+    found = decontamination.find_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 0), (2, 1), (6, 3), (7, 0)}
+
+
 def test_branches_are_ranked_and_formatted_reversibly(spark):
     trap = "<s>[INST] x [/INST]</s> <\\s> [\\/INST]"
     rows = [(1, 1, None, "system", trap, 0.0), (1, 2, 1, "user", trap, 0.0), (1, 3, 2, "assistant", "worse", 1.0),
@@ -275,6 +296,17 @@ def test_ids_equal_those_of_the_tokenizers_library(documents, texts):
         assert r.decoded == whole.decode(ids, skip_special_tokens=False)
 
 
+def test_every_character_is_normalized_like_the_tokenizers_library():
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole.no_padding()
+    whole.no_truncation()
+    codec = bpe.ForcedBoundaryBpe(bpe.tokenizer_text(), bpe.word_patterns())
+    characters = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["a" + " a".join(characters[at:at + 4096]) for at in range(0, len(characters), 4096)]
+    for text, (ids, _) in zip(texts, codec.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
 def test_cleaning_tells_rows_apart_that_share_or_lack_an_id(spark, tmp_path):
     rng = random.Random(21)
     a, b, c, d, item = (prose(rng, 40) for _ in range(5))
