@@ -38,6 +38,7 @@ TABLES = {
     "model_registry": (schemas.MODEL_REGISTRY, None),
     "signal_log_deduped": (None, None),
     "weekly_bars": (schemas.WEEKLY_BARS, "week_start"),
+    "signal_alerts": (schemas.SIGNAL_ALERTS, "date"),
     "stream_primary": (schemas.STREAM_BEST, "date"),
     "stream_csv": (schemas.STREAM_BEST, "date"),
     "stream_feed_keys": (schemas.FEED_KEYS, None),

@@ -63,6 +63,17 @@ def signal_features(weekly_rsi: DataFrame, extra: Mapping[str, Column] | None =
     return feats.select("ticker", "week_start", *names, "signal")
 
 
+def following_signals(weekly_rsi: DataFrame) -> DataFrame:
+    """Features and signal per week, with the ticker's next weekly row as ``next_week`` and ``next_signal``.
+
+    A gap counts as one step.  Both are null in a ticker's newest week.
+    """
+    w = Window.partitionBy("ticker").orderBy("week_start")
+    rows = weekly_rsi.withColumns({"next_week": F.lead("week_start").over(w), "next_signal": F.lead("signal").over(w)})
+    return finalize_features(raw_features(rows)).select(
+        "ticker", "week_start", *FEATURE_COLUMNS, "signal", "next_week", "next_signal")
+
+
 def latest_features(weekly_rsi: DataFrame, weeks: int = 1) -> DataFrame:
     """Each ticker's newest ``weeks`` feature rows, with close, RSI and signal.
 

@@ -62,3 +62,29 @@ def trades(weekly_rsi: DataFrame) -> DataFrame:
         F.col("close").alias("entry_price"), F.col("exit_week_start").alias("exit_week"), F.col("exit_close").alias("exit_price"),
         (F.coalesce("exit_n", "last_n") - F.col("n")).cast("int").alias("weeks_held"),
         F.when(entry != 0, (value - entry) / entry * 100).alias("return_pct"))
+
+
+def paper_account(performance: DataFrame, capital: float = 100_000.0) -> DataFrame:
+    """Value and drawdown, week by week, of one account that follows every signal.
+
+    ``performance`` has ``ticker, week_start, signal, week_return_pct``.  A
+    ticker is held in a week if the latest BUY or SELL before that week was a
+    BUY.  The account is spread equally over the tickers held;
+    ``market_value`` is an account that always holds all of them.
+    """
+    earlier = Window.partitionBy("ticker").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    latest = F.last(F.when(F.col("signal") != NEUTRAL, F.col("signal")), ignorenulls=True).over(earlier)
+    rows = performance.select("week_start", "week_return_pct", F.coalesce(latest == BUY, F.lit(False)).alias("held"))
+    held = F.when(F.col("held"), F.col("week_return_pct"))
+    weeks = rows.groupBy("week_start").agg(
+        F.count(held).alias("positions"), F.coalesce(F.avg(held), F.lit(0.0)).alias("return_pct"),
+        F.coalesce(F.avg("week_return_pct"), F.lit(0.0)).alias("market_pct"))
+    so_far = Window.orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)  # one row per calendar week
+
+    def value(percent: str):
+        return F.lit(float(capital)) * F.product(1 + F.col(percent) / 100).over(so_far)
+
+    valued = weeks.withColumns({"value": value("return_pct"), "market_value": value("market_pct")})
+    highest = F.greatest(F.max("value").over(so_far), F.lit(float(capital)))
+    return valued.select("week_start", "positions", "return_pct", "value",
+                         ((F.col("value") / highest - 1) * 100).alias("drawdown_pct"), "market_value")

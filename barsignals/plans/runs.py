@@ -35,6 +35,7 @@ from barsignals.schemas import FEATURE_COLUMNS
 from barsignals.session import fresh_store_path
 from barsignals.sources.tables import read_table, table_path
 from barsignals.streaming.ingest_stream import run_ingest_stream
+from barsignals.streaming.signal_alerts import run_signal_alert_stream
 from barsignals.streaming.weekly_rollup import run_weekly_rollup_stream
 
 LAST_BAR_DAY = "2024-12-31"
@@ -190,6 +191,13 @@ def streaming_weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
                                     table_path(data_dir, "vendor_payloads"))
 
 
+def signal_alert_stream(spark: SparkSession, data_dir: str, settings: wk.RsiSettings = wk.DEFAULT_RSI) -> DataFrame:
+    """Alerts on the day a ticker's running week turns to BUY or SELL, from the landed feed read as a stream."""
+    store = _store(spark, "alert-stream")
+    return run_signal_alert_stream(store, table_path(data_dir, "bar_feed"), table_path(data_dir, "vendor_payloads"),
+                                   settings=settings)
+
+
 def custom_feature_training(spark: SparkSession, data_dir: str, extra: Mapping[str, str] = custom.RANGE_PCT,
                             name: str = "weekly-signal-extended", now=None) -> DataFrame:
     """The classifier with and without user-defined features: importances and test accuracy.

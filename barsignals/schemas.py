@@ -94,6 +94,11 @@ RSI_STATE = _struct(
     ("avg_gain", T.DoubleType()), ("avg_loss", T.DoubleType()),
 )
 
+SIGNAL_ALERTS = _struct(
+    ("ticker", T.StringType()), ("date", T.DateType()), ("week_start", T.DateType()), ("close", PRICE),
+    ("rsi", RSI), ("signal", T.StringType()), ("previous_signal", T.StringType()),
+)
+
 TRADING_SIGNALS = SIGNAL_LOG
 
 MODEL_PREDICTIONS = PREDICTION_LOG

@@ -55,3 +55,22 @@ def test_trades(spark, case):
                 opened = None
     got = frame(trading.signal_backtest(spark, d))
     assert_same(got, pd.DataFrame(want, columns=got.columns), ["ticker", "trade_no"])
+
+
+def test_paper_account(spark, case):
+    d, _ = case
+    weeks = frame(weekly.weekly_performance(spark, d)).sort_values("week_start")
+    held, value, market, best, want = set(), 5000.0, 5000.0, 5000.0, []
+    for week, rows in weeks.groupby("week_start"):
+        returns = rows.set_index("ticker")["week_return_pct"].dropna().astype(float)
+        own = returns[returns.index.isin(held)]
+        percent = own.mean() if len(own) else 0.0
+        value *= 1 + percent / 100
+        market *= 1 + (returns.mean() if len(returns) else 0.0) / 100
+        best = max(best, value)
+        want.append((week, len(own), percent, value, (value / best - 1) * 100, market))
+        held |= set(rows["ticker"][rows["signal"] == "BUY"])
+        held -= set(rows["ticker"][rows["signal"] == "SELL"])
+    got = frame(trading.paper_trading_account(spark, d, capital=5000.0))
+    assert_same(got, pd.DataFrame(want, columns=got.columns), ["week_start"])
+    assert got["value"][got["week_start"].idxmin()] == 5000.0
