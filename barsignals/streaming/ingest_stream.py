@@ -36,6 +36,8 @@ from barsignals.plans.ingest import DAILY_COLUMNS, DEFAULT_AS_OF, DEFAULT_START,
 from barsignals.sources.feed import normalize_feed
 from barsignals.sources.payloads import parse_csv_payloads, parse_json_payloads
 
+# Landed files of each table in one micro-batch, so that a backlog is worked off in bounded steps.
+MAX_FILES = 1000
 DAILY_KEYS = ["ticker", "date"]
 STATE_COLUMNS = ["ticker", "date", "open", "high", "low", "close", "volume", "fetched_at", "batch_id"]
 
@@ -84,6 +86,15 @@ class StreamingIngest:
         best = latest_per_key(stored.unionByName(new), keys, LATEST_ORDER, payload)
         self.store.upsert_last_write_wins(table, best.checkpoint(eager=True), keys)
 
+    def _of_batches(self, table: str, rows: DataFrame) -> DataFrame:
+        """Stored rows whose batch lies in the range of the given rows' batches.
+
+        The range is a literal, so the scan skips the files of all other
+        batches by their statistics, and what it reads does not grow with history.
+        """
+        low, high = rows.agg(F.min("batch_id"), F.max("batch_id")).first()
+        return self.store.read(table).where(F.col("batch_id").between(F.lit(low), F.lit(high)))
+
     def process(self, candidates: DataFrame, epoch_id: int) -> DataFrame:
         """Merge one micro-batch; returns the (ticker, date) keys rebuilt."""
         store = self.store
@@ -99,22 +110,22 @@ class StreamingIngest:
         self._merge_best("stream_primary", primary_new, DAILY_KEYS, STATE_COLUMNS[2:])
         self._merge_best("stream_csv", csv_new, csv_keys, STATE_COLUMNS[2:-1])
 
+        pairs = ["batch_id", "ticker"]
         new_pairs = (checked.where((F.col("source") == "feed") & F.col("ticker").isNotNull())
-                     .select("batch_id", "ticker").distinct())
-        fresh_pairs = new_pairs.join(store.read("stream_feed_keys"), ["batch_id", "ticker"],
+                     .select(*pairs).distinct().checkpoint(eager=True))
+        fresh_pairs = new_pairs.join(self._of_batches("stream_feed_keys", new_pairs), pairs,
                                      "left_anti").checkpoint(eager=True)
-        known_pairs = store.read("stream_feed_keys").unionByName(fresh_pairs)
 
         # Rebuild every key this batch delivered, plus keys of CSV rows that a
-        # newly seen feed pair has just made ineligible.
-        # A newly seen feed pair can retract CSV rows of any date, so this
-        # lookup reads the whole CSV state (CSV is a fallback: it stays small).
-        csv_all = store.read("stream_csv")
-        retracted = csv_all.join(fresh_pairs, ["batch_id", "ticker"], "left_semi").select(*DAILY_KEYS)
+        # newly seen feed pair has just made ineligible, whatever their dates.
+        retracted = (self._of_batches("stream_csv", fresh_pairs).join(fresh_pairs, pairs, "left_semi")
+                     .select(*DAILY_KEYS))
         touched = (accepted.select(*DAILY_KEYS).unionByName(retracted).distinct()
                    .checkpoint(eager=True))
-        eligible_csv = (csv_all.join(touched, DAILY_KEYS, "left_semi")
-                        .join(known_pairs, ["batch_id", "ticker"], "left_anti"))
+        csv = (store.read_touched("stream_csv", touched).join(touched, DAILY_KEYS, "left_semi")
+               .checkpoint(eager=True))
+        eligible_csv = (csv.join(self._of_batches("stream_feed_keys", csv), pairs, "left_anti")
+                        .join(fresh_pairs, pairs, "left_anti"))
         primary = store.read_touched("stream_primary", touched).join(touched, DAILY_KEYS, "left_semi")
         best = latest_per_key(primary.unionByName(eligible_csv), DAILY_KEYS, LATEST_ORDER,
                               STATE_COLUMNS[2:])
@@ -124,6 +135,7 @@ class StreamingIngest:
         store.upsert_last_write_wins("market_data", rows, DAILY_KEYS, delete=removed)
         self.after_merge(touched)
         # A CSV row that a feed row has replaced is no reject, as in the batch ingest.
+        known_pairs = self._of_batches("stream_feed_keys", checked).unionByName(fresh_pairs)
         dropped = known_pairs.withColumn("source", F.lit("csv"))
         rejects = checked.join(dropped, ["source", "batch_id", "ticker"], "left_anti")
         store.write_epoch("quarantine", quarantine_rows(rejects, now), epoch_id)
@@ -136,7 +148,7 @@ class StreamingIngest:
 
 
 def run_ingest_stream(store: Store, feed_path: str, payloads_path: str,
-                      checkpoint_location: str | None = None, max_files: int | None = None,
+                      checkpoint_location: str | None = None, max_files: int | None = MAX_FILES,
                       start=DEFAULT_START, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Process everything landed so far (``availableNow``) and stop.
 

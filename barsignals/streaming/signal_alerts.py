@@ -20,7 +20,7 @@ from barsignals.operators.alerts import signal_alerts
 from barsignals.operators.latest import latest_per_key
 from barsignals.operators.weekly import DEFAULT_RSI, RsiSettings, resample_weekly, resumed_averages
 from barsignals.plans.ingest import DEFAULT_AS_OF, DEFAULT_START
-from barsignals.streaming.ingest_stream import DAILY_KEYS, StreamingIngest, candidate_stream
+from barsignals.streaming.ingest_stream import DAILY_KEYS, MAX_FILES, StreamingIngest, candidate_stream
 
 WEEK_KEYS = ["ticker", "week_start"]
 STATE_COLUMNS = ["week_start", "close", "avg_gain", "avg_loss"]
@@ -64,7 +64,7 @@ class StreamingSignalAlerts(StreamingIngest):
 
 
 def run_signal_alert_stream(store: Store, feed_path: str, payloads_path: str,
-                            checkpoint_location: str | None = None, max_files: int | None = None,
+                            checkpoint_location: str | None = None, max_files: int | None = MAX_FILES,
                             start=DEFAULT_START, as_of=DEFAULT_AS_OF, settings: RsiSettings = DEFAULT_RSI) -> DataFrame:
     """Process everything landed so far and stop; returns ``signal_alerts``.
 

@@ -19,7 +19,7 @@ from barsignals.functions import week_ending_sunday
 from barsignals.jobs.store import Store
 from barsignals.operators.weekly import resample_weekly
 from barsignals.plans.ingest import DEFAULT_AS_OF, DEFAULT_START
-from barsignals.streaming.ingest_stream import StreamingIngest, candidate_stream
+from barsignals.streaming.ingest_stream import MAX_FILES, StreamingIngest, candidate_stream
 
 WEEK_KEYS = ["ticker", "week_start"]
 
@@ -43,7 +43,7 @@ class StreamingWeeklyRollup(StreamingIngest):
 
 def run_weekly_rollup_stream(store: Store, feed_path: str, payloads_path: str,
                              checkpoint_location: str | None = None,
-                             max_files: int | None = None, start=DEFAULT_START,
+                             max_files: int | None = MAX_FILES, start=DEFAULT_START,
                              as_of=DEFAULT_AS_OF) -> DataFrame:
     """Process everything landed so far and stop; returns ``weekly_bars``.
 
