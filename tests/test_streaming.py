@@ -11,7 +11,7 @@ from barsignals.jobs.store import Store
 from barsignals.operators import weekly as wk
 from barsignals.plans import ingest
 from barsignals.sources.tables import read_table
-from barsignals.streaming.ingest_stream import run_ingest_stream
+from barsignals.streaming.ingest_stream import StreamingIngest, run_ingest_stream
 from barsignals.streaming.weekly_rollup import run_weekly_rollup_stream
 from conftest import frame
 
@@ -70,7 +70,6 @@ def test_weekly_rollup_stream_equals_batch_resample(spark, small_dir):
 
 def test_replayed_micro_batch_changes_nothing(spark, small_dir):
     from barsignals.plans.ingest import candidate_bars
-    from barsignals.streaming.ingest_stream import StreamingIngest
     scratch = tempfile.mkdtemp(prefix="replay-")
     store = Store(spark, os.path.join(scratch, "store"))
     merge = StreamingIngest(store)
@@ -83,3 +82,14 @@ def test_replayed_micro_batch_changes_nothing(spark, small_dir):
     keys = ["ticker", "date"]
     assert first.sort_values(keys).reset_index(drop=True).equals(second.sort_values(keys).reset_index(drop=True))
     assert not second.duplicated(keys).any()
+
+
+def test_lookups_of_stored_batches_reach_the_scan(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="lookup-"))
+    pairs = spark.createDataFrame([(b, "AB") for b in range(20)], "batch_id long, ticker string")
+    store.append("stream_feed_keys", pairs)
+    found = StreamingIngest(store)._of_batches("stream_feed_keys", pairs.where(F.col("batch_id").between(7, 9)))
+    assert sorted(r.batch_id for r in found.collect()) == [7, 8, 9]
+    plan = found._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(batch_id,7)" in plan and "LessThanOrEqual(batch_id,9)" in plan
+    assert StreamingIngest(store)._of_batches("stream_feed_keys", pairs.limit(0)).isEmpty()
