@@ -2,8 +2,8 @@
 
 Messages point to the message they answer.  Self-joins that double their reach
 each time find every message's distance and total score up to its root, the
-best-scoring leaf of a conversation picks its branch, and the same joins walk
-back up to collect that branch.  A tree of depth d takes log2(d) joins, keyed by
+best-scoring leaves of a conversation pick its branches, and the same joins walk
+back up to collect them.  A tree of depth d takes log2(d) joins, keyed by
 message, so that one very long conversation spreads over many tasks.
 
 Format: ``<s>[INST] text [/INST]`` for a user, ``text</s>`` for an assistant and
@@ -45,10 +45,11 @@ def turns_as_tree(conversations: DataFrame) -> DataFrame:
                                 F.lit(0.0).alias("score"))
 
 
-def best_branches(messages: DataFrame) -> DataFrame:
-    """``(conv_id, message_id, depth)`` of the messages on each conversation's best branch.
+def best_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """``(conv_id, branch, message_id, depth)`` of the messages on each conversation's best branches.
 
-    Branches rank by total score, then length, then the smallest leaf id.  A
+    ``branch`` counts from 1, by total score, then length, then the smallest
+    leaf id; ``branches`` says how many are kept, None keeps all.  A
     message whose parent is absent is a root; messages caught in a circle of
     replies reach no root and are left out, as are those without an id.
     """
@@ -73,17 +74,18 @@ def best_branches(messages: DataFrame) -> DataFrame:
     rooted = state.where(F.col("up").isNull())
     answered = levels[0].select("conv_id", F.col("up").alias("message_id")).distinct() if levels else None
     leaves = rooted.join(answered, ["conv_id", "message_id"], "left_anti") if levels else rooted
-    path = (leaves.groupBy("conv_id")
-            .agg(F.max(F.struct("total", "depth", (-F.col("message_id")).alias("id"))).alias("best"))
-            .select("conv_id", (-F.col("best.id")).alias("message_id")))
+    place = F.row_number().over(W.partitionBy("conv_id").orderBy(F.desc("total"), F.desc("depth"), "message_id"))
+    path = leaves.select("conv_id", place.alias("branch"), "message_id")
+    if branches is not None:
+        path = path.where(F.col("branch") <= branches)
     for level in reversed(levels):
         path = materialise(path)
-        path = path.union(path.join(level, ["conv_id", "message_id"]).select("conv_id", "up"))
+        path = path.union(path.join(level, ["conv_id", "message_id"]).select("conv_id", "branch", "up"))
     return path.join(rooted.select("conv_id", "message_id", "depth"), ["conv_id", "message_id"])
 
 
-def format_branches(messages: DataFrame) -> DataFrame:
-    """``(conv_id, formatted, loss_spans)``: each conversation's best branch as one text.
+def format_branches(messages: DataFrame, branches: int | None = 1) -> DataFrame:
+    """``(conv_id, branch, formatted, loss_spans)``: each conversation's best branches, one text each.
 
     ``loss_spans`` are the code points (end exclusive) of assistant texts, escaped
     as in ``formatted``.  Null texts and roles count as empty.  ``messages`` has
@@ -96,15 +98,15 @@ def format_branches(messages: DataFrame) -> DataFrame:
     body, is_user, is_answer = escape(F.col("text")), F.col("role") == "user", F.col("role") == "assistant"
     opening = (F.when(is_user, "<s>[INST] ").when(is_answer, "")
                .otherwise(F.concat(F.lit("<s>"), F.url_encode("role"), F.lit("\n"))))
-    before = W.partitionBy("conv_id").orderBy("depth").rowsBetween(W.unboundedPreceding, -1)
-    pieces = (best_branches(messages).join(messages, ["conv_id", "message_id"])
+    before = W.partitionBy("conv_id", "branch").orderBy("depth").rowsBetween(W.unboundedPreceding, -1)
+    pieces = (best_branches(messages, branches).join(messages, ["conv_id", "message_id"])
               .withColumn("piece", F.concat(opening, body, F.when(is_user, " [/INST]").otherwise("</s>")))
               .withColumn("start", F.coalesce(F.sum(F.length("piece")).over(before), F.lit(0)))
               .withColumn("span", F.when(is_answer, F.struct(
                   F.col("start"), (F.col("start") + F.length("piece") - len("</s>")).alias("end")))))
     turns = F.array_sort(F.collect_list(F.struct("depth", "piece", "span")))
-    return (pieces.groupBy("conv_id").agg(turns.alias("turns"))
-            .select("conv_id", F.array_join("turns.piece", "").alias("formatted"),
+    return (pieces.groupBy("conv_id", "branch").agg(turns.alias("turns"))
+            .select("conv_id", "branch", F.array_join("turns.piece", "").alias("formatted"),
                     F.filter("turns.span", lambda s: s.isNotNull()).alias("loss_spans")))
 
 

@@ -194,6 +194,27 @@ def test_branches_are_ranked_and_formatted_reversibly(spark):
     assert out[1].formatted[end:].startswith("</s>") and out[1].formatted[:start].endswith(" [/INST]")
 
 
+def test_every_branch_is_one_conversation(spark):
+    rng = random.Random(6)
+    # Made up: random reply trees, two in the same conversation, with many equal scores.
+    rows = [(c, i, None if i in (0, 7) else rng.randrange(7 if i > 7 else 0, i), "user", f"m{i}", float(rng.randrange(2)))
+            for c in range(4) for i in range(25)]
+    known = {(c, i): (parent, score) for c, i, parent, _, _, score in rows}
+    want = set()
+    for c in range(4):
+        paths = []
+        for leaf in {i for i in range(25)} - {known[c, i][0] for i in range(25)}:
+            path, at = [], leaf
+            while at is not None:
+                path, at = [at, *path], known[c, at][0]
+            paths.append((-sum(known[c, i][1] for i in path), -len(path), leaf, path))
+        want |= {(c, n, "".join(f"<s>[INST] m{i} [/INST]" for i in path)) for n, (*_, path) in enumerate(sorted(paths), 1)}
+    messages = spark.createDataFrame(rows, "conv_id long, message_id long, parent_id long, role string, text string, score double")
+    for branches in (None, 2):
+        got = {(r.conv_id, r.branch, r.formatted) for r in reply_trees.format_branches(messages, branches).collect()}
+        assert got == {w for w in want if branches is None or w[1] <= branches}
+
+
 def test_counts_after_edits_equal_whole_counts(spark, texts):
     rng = random.Random(2)
     ranks = token_counts.read_ranks()
