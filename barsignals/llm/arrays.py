@@ -8,16 +8,19 @@ import numpy as np
 import pandas as pd
 import zstandard
 
+_COMPRESSOR = zstandard.ZstdCompressor(level=1)
+_DECOMPRESSOR = zstandard.ZstdDecompressor()
+
 
 def pack(values: np.ndarray) -> bytes:
     """An array as compressed byte planes, which keeps small numbers small."""
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.ZstdCompressor(level=1).compress(planes.tobytes())
+    return _COMPRESSOR.compress(planes.tobytes())
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(size, -1)
+    planes = np.frombuffer(_DECOMPRESSOR.decompress(data), np.uint8).reshape(size, -1)
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 

@@ -10,6 +10,8 @@ Texts are packed into blocks of words.  A block asks for the counts of its
 distinct words and pairs once, key ranges of the corpus add up what all blocks
 send, and the totals return in the order asked.  So only distinct keys travel,
 a frequent word sends one entry per block, and no task holds the whole model.
+A larger corpus has more blocks and more ranges, so what a block sends to one
+range gets short; a block therefore writes all its messages as one table.
 """
 
 from __future__ import annotations
@@ -35,7 +37,7 @@ BUCKETS = 24
 STEP = 4  # cells of the held-out histogram per factor of two
 CELLS = 40 * STEP
 
-BLOCK = "block long, n_tokens long, docs binary, sizes binary, held_out binary, words binary, vocabulary binary"
+BLOCK = "block long, n_tokens long, n_words long, docs binary, sizes binary, held_out binary, words binary, vocabulary binary"
 
 
 def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -58,7 +60,7 @@ def token_blocks(documents: DataFrame, held_out: Column) -> DataFrame:
                 tokens = np.insert(words.hashes, words.bounds[1:], END)
                 vocabulary, numbers = np.unique(tokens, return_inverse=True)
                 yield pa.RecordBatch.from_pandas(pd.DataFrame({
-                    "block": [number], "n_tokens": [len(tokens)],
+                    "block": [number], "n_tokens": [len(tokens)], "n_words": [len(vocabulary)],
                     "docs": [pack(part.column(0).fill_null(-1).to_numpy())], "sizes": [pack(sizes.astype(np.int64))],
                     "held_out": [pack(part.column(2).to_numpy(zero_copy_only=False))],
                     "words": [pack(numbers.astype(np.uint32))],
@@ -91,26 +93,36 @@ class Block:
         return keys, np.bincount(at[self.learns], minlength=len(keys))
 
 
-def corpus_counts(blocks: DataFrame, tokens: int) -> DataFrame:
+def range_bits(keys: int) -> int:
+    """How many leading bits deal this many keys to ranges that a task can hold."""
+    return max(3, int(np.ceil(np.log2(max(2 * keys / KEYS_PER_RANGE, 1)))))
+
+
+def messages(block: int, order: int, keys: np.ndarray, counts: np.ndarray, bits: int) -> pd.DataFrame:
+    """One row for each range in which a block has keys; keys ascend and travel as differences."""
+    cuts = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    parts = np.flatnonzero(np.diff(cuts))
+    steps, counts = np.diff(keys, prepend=np.uint64(0)), counts.astype(np.uint32)
+    steps[cuts[parts]] = keys[cuts[parts]]
+    ends = list(zip(cuts[parts], cuts[parts + 1]))
+    return pd.DataFrame({"block": block, "order": order, "part": parts, "keys": [pack(steps[a:b]) for a, b in ends],
+                         "counts": [pack(counts[a:b]) for a, b in ends]})
+
+
+def corpus_counts(blocks: DataFrame, words: int, tokens: int) -> DataFrame:
     """``(block, order, part, totals, n_distinct)``: the counts that each block asked for.
 
-    Keys are dealt to ranges by their leading bits; there are as many ranges as
-    keep each within a few million keys.
+    ``words`` and ``tokens`` are the most single words and pairs that all blocks
+    ask for; they set the number of ranges.
     """
-    bits = max(3, int(np.ceil(np.log2(max(2 * tokens / KEYS_PER_RANGE, 1)))))
+    bits = {1: range_bits(words), 2: range_bits(tokens)}
 
     def ask(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for row in frame.itertuples(index=False):
                 block = Block(row)
                 for order in (1, 2):
-                    keys, counts = block.counts(order)
-                    ends = np.searchsorted(keys >> np.uint64(64 - bits), np.arange(1, 1 << bits))
-                    for part, (k, c) in enumerate(zip(np.split(keys, ends), np.split(counts, ends))):
-                        if len(k):
-                            yield pd.DataFrame({"block": [row.block], "order": [order], "part": [part],
-                                                "keys": [pack(np.diff(k, prepend=np.uint64(0)))],
-                                                "counts": [pack(c.astype(np.uint32))]})
+                    yield messages(row.block, order, *block.counts(order), bits[order])
 
     def add(frame: pd.DataFrame) -> pd.DataFrame:
         keys = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in frame["keys"]]
@@ -133,8 +145,7 @@ class Events:
 
     def __init__(self, row):
         self.block = Block(row)
-        words, pairs = (np.concatenate([unpack(a["totals"], np.int64) for a in row.answers if a["order"] == order])
-                        for order in (1, 2))
+        words, pairs = np.split(np.concatenate([unpack(a, np.int64) for a in row.answers]), [len(self.block.vocabulary)])
         self.pair, self.word = pairs[self.block.pairs], words[self.block.words]
         self.context = words[self.block.contexts]
 
@@ -195,10 +206,11 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     count.  Null and empty texts are one end token; repeated rows count each.
     """
     blocks = materialise(token_blocks(documents, held_out))
-    tokens = blocks.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
-    answers = materialise(corpus_counts(blocks, tokens))
+    words, tokens = blocks.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("n_words", "n_tokens")]).first()
+    answers = materialise(corpus_counts(blocks, words, tokens))
     distinct = answers.where("order = 1").agg(F.coalesce(F.sum("n_distinct"), F.lit(0))).first()[0]
-    by_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("order", "part", "totals"))).alias("answers"))
+    in_order = F.sort_array(F.collect_list(F.struct("order", "part", "totals")))
+    by_block = answers.groupBy("block").agg(in_order.alias("answers")).select("block", F.col("answers.totals").alias("answers"))
     joined = materialise(blocks.join(by_block, "block"))
 
     def training(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

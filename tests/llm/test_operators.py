@@ -22,6 +22,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from barsignals.llm import (bpe, decontamination, jaccard_join, language_model, line_quality, personal_data,
                             repeated_passages, reply_trees, token_counts, top_k_search)
+from barsignals.llm.arrays import unpack
 from barsignals.llm.components import local_labels
 
 SYLLABLES = "an be co du er fi go ha in jo ka lu mi no or pa qu re so tu".split()
@@ -108,6 +109,18 @@ def test_language_model_counts_and_beats_single_words(documents, texts):
     assert sum(r.score for r in rows if r.held_out) > sum(r.base_score for r in rows if r.held_out)
 
 
+def test_a_block_writes_all_its_messages_as_one_table():
+    rng = np.random.default_rng(5)
+    keys = np.unique(rng.integers(0, 1 << 64, 3000, dtype=np.uint64))
+    counts = rng.integers(0, 9, len(keys))
+    table = language_model.messages(7, 2, keys, counts, bits=11)
+    assert set(table["block"]) == {7} and table["part"].is_monotonic_increasing and table["part"].nunique() == len(table) > 1000
+    sent = [np.cumsum(unpack(k, np.uint64), dtype=np.uint64) for k in table["keys"]]
+    assert all((k >> np.uint64(53) == part).all() for part, k in zip(table["part"], sent))
+    assert (np.concatenate(sent) == keys).all()
+    assert (np.concatenate([unpack(c, np.uint32) for c in table["counts"]]) == counts).all()
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 80)])
 def test_groups_equal_brute_force(documents, texts, words, percent):
     sets = {}
