@@ -81,10 +81,11 @@ def refresh_weekly(store: Store, previous_daily: DataFrame, daily: DataFrame, no
     weeks of those tickers that no longer have a bar are deleted.
     """
     cols = ["ticker", "date", "open", "high", "low", "close", "volume"]
-    prev = previous_daily.select(*cols)
     cur = daily.select(*cols).checkpoint(eager=True)
-    changed = cur.exceptAll(prev).select("ticker").unionByName(
-        prev.exceptAll(cur).select("ticker")).distinct()
+    # Rows that both inputs hold equally often cancel out.
+    signed = cur.withColumn("_n", F.lit(1)).unionByName(previous_daily.select(*cols, F.lit(-1).alias("_n")))
+    changed = (signed.groupBy(*cols).agg(F.sum("_n").alias("_n")).where("_n != 0")
+               .select("ticker").distinct().checkpoint(eager=True))
     touched = cur.join(changed, "ticker", "left_semi")
     rsi = wk.weekly_rsi(touched, settings).checkpoint(eager=True)
     emptied = (store.read("rsi_weekly").join(changed, "ticker", "left_semi").select(*WEEKLY_KEYS)

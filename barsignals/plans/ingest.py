@@ -169,6 +169,28 @@ def accepted_over_time(spark: SparkSession, data_dir: str, start=DEFAULT_START,
     return cand.validate_bars(candidates, also=["withdrawn_at"]).where("accepted")
 
 
+def daily_bars_then_and_now(spark: SparkSession, data_dir: str, cutoff) -> DataFrame:
+    """``(ticker, date, before, now)``: D as it was at ``cutoff`` and as it is, from one scan.
+
+    Each is the day's bar as a struct of its values, null where D has none.
+    """
+    feed, json_rows, csv_rows, all_feed = _sources(spark, data_dir, DEFAULT_START, DEFAULT_AS_OF)
+    # A feed row without a landing time replaces CSV lines too, but not as of any moment.
+    all_feed = all_feed.withColumn("fetched_at", F.coalesce("fetched_at", timestamp_ntz("9999-12-31 00:00:00")))
+    rows = cand.validate_bars(cand.union_with_withdrawals(feed, json_rows, csv_rows, all_feed),
+                              also=["withdrawn_at"]).where("accepted")
+    cut, stands = timestamp_ntz(cutoff), F.col("withdrawn_at").isNull()
+    bar = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(LATEST_ORDER)], *DAILY_COLUMNS[2:])
+    latest = rows.groupBy("ticker", "date").agg(
+        F.max(F.when((F.col("fetched_at") < cut) & (stands | (F.col("withdrawn_at") >= cut)), bar)).alias("before"),
+        F.max(F.when(stands, bar)).alias("now"))
+
+    def values(of: str) -> F.Column:
+        return F.when(F.col(of).isNotNull(), F.struct(*[F.col(f"{of}.{c}").alias(c) for c in DAILY_COLUMNS[2:]])).alias(of)
+
+    return latest.select("ticker", "date", values("before"), values("now"))
+
+
 # ------------------------------------------------------------------ queries
 
 

@@ -131,10 +131,9 @@ def incremental_weekly_refresh(spark: SparkSession, data_dir: str,
     with everything landed since; only touched tickers are recomputed."""
     store = _store(spark, "weekly-refresh")
     now = now or dt.datetime.now().replace(microsecond=0)
-    before = ingest.clean_daily_bars(spark, data_dir, fetched_before=cutoff).select(
-        *ingest.DAILY_COLUMNS).checkpoint(eager=True)
+    bars = ingest.daily_bars_then_and_now(spark, data_dir, cutoff).checkpoint(eager=True)
+    before, full = (bars.where(F.col(state).isNotNull()).select("ticker", "date", f"{state}.*") for state in ("before", "now"))
     weekly_job.run_weekly(store, before, LAST_BAR_DAY, now=cutoff)
-    full = weekly.daily_up_to(spark, data_dir)
     return weekly_job.refresh_weekly(store, before, full, now)
 
 

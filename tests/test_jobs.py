@@ -145,6 +145,15 @@ def test_incremental_refresh_equals_full_recompute(spark, small_dir):
     assert (table["created_at"] <= table["updated_at"]).all()
 
 
+def test_one_scan_gives_the_daily_bars_of_both_moments(spark, small_dir):
+    cutoff = "2024-06-01 00:00:00"
+    both = ingest.daily_bars_then_and_now(spark, small_dir, cutoff)
+    for state, before in [("before", cutoff), ("now", None)]:
+        want = ingest.clean_daily_bars(spark, small_dir, fetched_before=before).select(*ingest.DAILY_COLUMNS)
+        got = both.where(f"{state} is not null").select("ticker", "date", f"{state}.*")
+        assert sorted(got.collect()) == sorted(want.collect())
+
+
 def test_export_round_trip_is_exact(spark, small_dir):
     back = frame(runs.export_bars_json(spark, small_dir))
     d = frame(ingest.clean_daily_bars(spark, small_dir).select(*ingest.DAILY_COLUMNS))
