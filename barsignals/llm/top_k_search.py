@@ -30,6 +30,8 @@ BLOCK_ROWS = 4096
 QUERY_ROWS = 1024
 HEAD_COORDINATES = 16
 CHUNK = 512
+# Above this share of candidates left, one matrix product is cheaper than scoring them one by one.
+DENSE_SHARE = 0.02
 
 # A double holds every whole number up to 2**53.  With components up to PLAIN_REACH / sqrt(width), no product
 # of two vectors, however wide they are, adds up to more than half of that.
@@ -116,14 +118,14 @@ def _unpack(block, side: str, width: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pair_scores(pair, directions: np.ndarray, floors: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query ids, candidate ids and exact scores of one pair of blocks that may reach the floors."""
+    """Query ids, candidate ids and exact scores of one pair of blocks that reach the floors."""
     width, h = len(directions), min(HEAD_COORDINATES, len(directions))
     (ids, own), (query_ids, queries) = _unpack(pair, "", width), _unpack(pair, "query_", width)
     turned, query_turned = own @ directions, queries @ directions
     lengths, query_lengths = np.linalg.norm(own, axis=1), np.linalg.norm(queries, axis=1)
     rest, query_rest = np.linalg.norm(turned[:, h:], axis=1), np.linalg.norm(query_turned[:, h:], axis=1)
     slack = 1e-9 * (1 + lengths.max() * query_lengths.max())
-    at_query, at_own = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    at_query, at_own, reached = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0)]
     active = np.arange(len(queries))
     for at in range(0, len(own), CHUNK):
         # Lengths only fall from here on, so a query that is out stays out.
@@ -132,14 +134,20 @@ def _pair_scores(pair, directions: np.ndarray, floors: np.ndarray) -> tuple[np.n
             break
         part = slice(at, at + CHUNK)
         bound = query_turned[active, :h] @ turned[part, :h].T + np.outer(query_rest[active], rest[part]) + slack
-        q, c = np.nonzero(bound >= floors[active, None])
-        at_query.append(active[q])
-        at_own.append(c + at)
-    q, c = np.concatenate(at_query), np.concatenate(at_own)
-    keep = query_ids[q] != ids[c]
-    q, c = q[keep], c[keep]
-    scores = np.concatenate([np.empty(0), *(np.einsum("ij,ij->i", queries[q[i:i + 65536]], own[c[i:i + 65536]])
-                                            for i in range(0, len(q), 65536))])
+        left = bound >= floors[active, None]
+        # Sums of whole numbers are exact in any order.
+        if np.count_nonzero(left) > DENSE_SHARE * left.size:
+            products = queries[active] @ own[part].T
+            q, c = np.nonzero(left & (products >= floors[active, None]))
+            scores = products[q, c]
+        else:
+            q, c = np.nonzero(left)
+            scores = np.einsum("ij,ij->i", queries[active[q]], own[c + at])
+        keep = (scores >= floors[active[q]]) & (query_ids[active[q]] != ids[c + at])
+        at_query.append(active[q[keep]])
+        at_own.append(c[keep] + at)
+        reached.append(scores[keep])
+    q, c, scores = np.concatenate(at_query), np.concatenate(at_own), np.concatenate(reached)
     order = np.lexsort((ids[c], -scores, q))
     return q[order], query_ids[q[order]], ids[c[order]], scores[order]
 
@@ -149,10 +157,9 @@ def _first_floors(pairs: DataFrame, directions: np.ndarray, k: int) -> DataFrame
     def floors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for pair in frame.itertuples(index=False):
-                floor = np.full(len(pair.query_ids) // 8, -np.inf)
-                q, _, _, scores = _pair_scores(pair, directions, floor)
-                kth = np.arange(len(q)) - np.searchsorted(q, q) == k - 1
-                floor[q[kth]] = scores[kth]
+                (ids, own), (query_ids, queries) = (_unpack(pair, side, len(directions)) for side in ("", "query_"))
+                scores = np.where(query_ids[:, None] == ids, -np.inf, queries @ own.T)
+                floor = np.partition(scores, -k, axis=1)[:, -k] if k <= len(ids) else np.full(len(queries), -np.inf)
                 yield pd.DataFrame({"query_ids": [pair.query_ids], "query_vectors": [pair.query_vectors],
                                     "query_floors": [floor.tobytes()]})
 

@@ -15,6 +15,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,6 +25,7 @@ from barsignals.llm import (bpe, decontamination, jaccard_join, language_model,
                             repeated_passages, reply_trees, token_counts, top_k_search)
 from barsignals.llm.arrays import unpack
 from barsignals.llm.components import local_labels
+from barsignals.llm.words import run_sets
 
 SYLLABLES = "an be co du er fi go ha in jo ka lu mi no or pa qu re so tu".split()
 
@@ -96,6 +98,20 @@ def test_scores_of_many_components_are_exact(spark):
     assert {(r.query_id, r.rank, r.vec_id, r.score) for r in got.collect()} == want
 
 
+def test_pairs_below_their_floor_are_left_out_before_ranking():
+    rng = np.random.default_rng(8)
+    own = rng.integers(-90, 90, (600, 24)).astype(np.int32)
+    own = own[np.argsort(-np.linalg.norm(own, axis=1), kind="stable")]
+    queries, ids = own[:40], np.arange(600)
+    scores = np.where(ids[:40, None] == ids, -np.inf, queries.astype(float) @ own.T)
+    floors = np.sort(scores, axis=1)[:, -5]
+    pair = pd.DataFrame({"ids": [ids.tobytes()], "vectors": [own.tobytes()], "query_ids": [ids[:40].tobytes()],
+                         "query_vectors": [queries.tobytes()]}).itertuples(index=False)
+    q, query_ids, found, got = top_k_search._pair_scores(next(pair), np.eye(24), floors)
+    assert len(q) == (scores >= floors[:, None]).sum()
+    assert (got == scores[query_ids, found]).all() and (got >= floors[q]).all()
+
+
 def test_language_model_counts_and_beats_single_words(documents, texts):
     rows = language_model.score_texts(documents, F.col("doc_id") % 4 == 1).collect()
     train = Counter(w for i, t in texts if i % 4 != 1 for w in [*words_of(t), None])
@@ -138,6 +154,14 @@ def test_groups_equal_brute_force(documents, texts, words, percent):
     assert got == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("share, met", [(0, 1.0), (0.5, 1e9), (1, 1e9)])
+def test_groups_do_not_depend_on_which_runs_count_as_common(documents, texts, monkeypatch, share, met):
+    want = sorted(jaccard_join.near_duplicate_groups(documents, 3, 90).collect())
+    runs = np.unique(run_sets(pa.array([t or "" for _, t in texts]), 3).hashes)
+    monkeypatch.setattr(jaccard_join, "_common_runs", lambda *_: (runs[:int(share * len(runs))], met))
+    assert sorted(jaccard_join.near_duplicate_groups(documents, 3, 90).collect()) == want
+
+
 @pytest.mark.parametrize("seed", range(12))
 def test_list_links_join_what_all_pairs_would(seed):
     rng = np.random.default_rng(seed)
