@@ -16,7 +16,7 @@ import pyarrow as pa
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
 
 
 def _byte_values() -> np.ndarray:
@@ -57,7 +57,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounded_slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """(start, length) of consecutive texts with about a megabyte each, or one longer text."""
+    """(start, length) of consecutive texts with about a quarter of a megabyte each, or one longer text."""
     _, ends = text_bytes(texts)
     at = 0
     while at < len(texts):
@@ -116,7 +116,7 @@ def distinct_per_text(runs: Words) -> Words:
 
 
 def run_sets(texts: pa.Array, length: int) -> Words:
-    """Each text's distinct run hashes; only about a megabyte of text is taken apart at once."""
+    """Each text's distinct run hashes; only about a quarter of a megabyte of text is taken apart at once."""
     parts = [distinct_per_text(run_hashes(word_hashes(texts.slice(*part)), length)) for part in bounded_slices(texts)]
     return Words(np.concatenate([np.empty(0, np.uint64), *(part.hashes for part in parts)]),
                  np.append(0, np.cumsum(np.concatenate([np.empty(0, np.int64), *(np.diff(part.bounds) for part in parts)]))))
